@@ -141,3 +141,54 @@ def movies_in_rating_band_job(spark: SparkSession, data_dir: str, out: str | Non
     return rating_band_lines(spark, tables.dat_lines(spark, data_dir),
                              out or fresh_path(spark, "rating-band"))
 
+
+
+def _from_lines(ingest_sql: str) -> str:
+    return f"({ingest_sql})"
+
+
+def _reference_sql():
+    from marquee.plans.delivery import INGEST_MOVIES_SQL, INGEST_RATINGS_SQL, INGEST_USERS_SQL
+    from marquee.plans.common import tags_sql
+    users, movies, ratings = (_from_lines(INGEST_USERS_SQL), _from_lines(INGEST_MOVIES_SQL),
+                              _from_lines(INGEST_RATINGS_SQL))
+    active = f"""
+SELECT user_id, count(*) AS n_ratings FROM {ratings} GROUP BY user_id HAVING count(*) > 50
+"""
+    genres = f"""
+SELECT string_agg(genre, ',' ORDER BY genre) AS genres
+FROM (SELECT DISTINCT unnest({tags_sql()}) AS genre FROM {movies}
+      WHERE genres IS NOT NULL AND contains('{DEFAULT_REQUEST}', title))
+HAVING count(*) > 0
+"""
+    youngest_sql = f"""
+SELECT zipcode, avg_age, row_number() OVER (ORDER BY avg_age DESC, zipcode) AS position
+FROM (SELECT zipcode, avg(age) AS avg_age FROM {users}
+      GROUP BY zipcode ORDER BY avg_age, zipcode LIMIT 105)
+"""
+    top = f"""
+WITH u AS (SELECT * FROM {users}
+           QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY path DESC, line_no DESC) = 1),
+counts AS (SELECT user_id, count(*) AS n_ratings FROM {ratings} GROUP BY user_id),
+top AS (SELECT user_id, n_ratings,
+               row_number() OVER (ORDER BY n_ratings DESC, CAST(user_id AS VARCHAR)) AS position
+        FROM counts ORDER BY position LIMIT 10)
+SELECT user_id, age, gender, n_ratings, position FROM top LEFT JOIN u USING (user_id)
+"""
+    band = f"""
+WITH q AS (SELECT * FROM {movies} WHERE contains(genres, 'Action') OR contains(genres, 'Drama')
+           QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY path DESC, line_no DESC) = 1),
+r AS (SELECT * FROM {ratings}),
+b AS (
+  SELECT movie_id, q.title, q.genres, printf('%.2f', avg(r.rating)) AS avg_rating
+  FROM r JOIN q USING (movie_id)
+  WHERE r.user_id IN (SELECT user_id FROM {users} WHERE gender = 'M')
+  GROUP BY movie_id, q.title, q.genres
+  HAVING avg(r.rating) BETWEEN 4.4::DOUBLE AND 4.7::DOUBLE)
+SELECT *, row_number() OVER (ORDER BY CAST(movie_id AS VARCHAR) || 'M') AS position FROM b
+"""
+    return active, genres, youngest_sql, top, band
+
+
+(ACTIVE_USERS_JOB_SQL, GENRES_OF_TITLES_JOB_SQL, YOUNGEST_ZIPCODES_JOB_SQL,
+ TOP_RATERS_REPORT_JOB_SQL, MOVIES_IN_RATING_BAND_JOB_SQL) = _reference_sql()
