@@ -98,16 +98,18 @@ def group_ties(df: DataFrame, score: str, member: str, name: str = "members",
 def latest_by_key(df: DataFrame, keys: list[str], order_by: list[Column] | Column) -> DataFrame:
     """Keep one row per key: the row with the greatest ordering value.
 
-    ``order_by`` is one column or a list compared left to right.  This is a
-    partial aggregation (``max_by``), so repeated keys are reduced inside map
-    tasks before the shuffle.  Rows tying on the whole ordering must be equal
-    in the other columns for the result to be deterministic.
+    ``order_by`` is one column or a list compared left to right.  The row is
+    chosen as the maximum of one struct holding the ordering terms followed by
+    the other columns, so rows that tie on the whole ordering are settled by
+    their values and the result never depends on arrival order.  The maximum
+    is taken per task before the shuffle (partial aggregation).
     """
-    order = order_by if isinstance(order_by, Column) else F.struct(*order_by)
+    terms = [order_by] if isinstance(order_by, Column) else list(order_by)
     others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in others])
-    best = df.groupBy(*keys).agg(F.max_by(packed, order).alias("_best"))
-    return best.select(*keys, *[F.col("_best")[c].alias(c) for c in others])
+    packed = F.struct(*[t.alias(f"_k{i}") for i, t in enumerate(terms)],
+                      *[F.col(c).alias(f"_v{i}") for i, c in enumerate(others)])
+    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
+    return best.select(*keys, *[F.col("_best")[f"_v{i}"].alias(c) for i, c in enumerate(others)])
 
 
 def nulls_first_key(col: str) -> list[Column]:

@@ -87,7 +87,8 @@ def rating_band_by_genre(spark: SparkSession, data_dir: str, gender: str = "M",
     means = audience_means(tables.ratings(spark, data_dir),
                            users_with_gender(tables.users(spark, data_dir), gender))
     kept = means.where(F.col("avg_rating").between(F.lit(float(lo)), F.lit(float(hi))))
-    movies = current_movies(tables.movies(spark, data_dir)).select("movie_id", "title", "genres")
+    movies = current_movies(tables.movies(spark, data_dir), ["title", "genres"]).select(
+        "movie_id", "title", "genres")
     joined = join_lookup(kept.select("movie_id", "avg_rating"), movies, "movie_id", "inner")
     return joined.select(F.explode(distinct_genre_tags("genres")).alias("genre"),
                          "movie_id", "title", "avg_rating")

@@ -62,7 +62,7 @@ def tag_pairs(movies: DataFrame) -> DataFrame:
     """
     tags = F.array_sort(F.array_distinct(F.filter(distinct_genre_tags("genres"),
                                                   lambda t: t != F.lit(""))))
-    per_movie = current_movies(movies).select("movie_id", tags.alias("tags"))
+    per_movie = current_movies(movies, ["genres"]).select("movie_id", tags.alias("tags"))
     pairs = F.flatten(F.transform(
         "tags",
         lambda a, i: F.transform(F.slice("tags", i + 2, F.greatest(F.size("tags") - i - 1, F.lit(0))),

@@ -11,19 +11,27 @@ from marquee.operators.aggregates import latest_by_key
 ACTION_OR_DRAMA = ("Action", "Drama")
 
 
-def current_profiles(users: DataFrame) -> DataFrame:
-    """One row per user_id: its users row with the greatest seq."""
+def current_profiles(users: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per user_id: its users row with the greatest seq.
+
+    ``columns`` limits the carried columns, so the scan reads only those.
+    """
+    if columns:
+        users = users.select("user_id", "seq", *[c for c in columns if c not in ("user_id", "seq")])
     return latest_by_key(users, ["user_id"], [F.col("seq")])
 
 
-def current_movies(movies: DataFrame) -> DataFrame:
+def current_movies(movies: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per movie_id: its movies row with the greatest seq."""
+    if columns:
+        movies = movies.select("movie_id", "seq",
+                               *[c for c in columns if c not in ("movie_id", "seq")])
     return latest_by_key(movies, ["movie_id"], [F.col("seq")])
 
 
 def qualifying_movies(movies: DataFrame, needles=ACTION_OR_DRAMA) -> DataFrame:
     """Per movie_id, the latest of its rows whose genres contain a needle."""
-    return current_movies(movies.where(has_any_needle("genres", needles)))
+    return current_movies(movies.where(has_any_needle("genres", needles)), ["title", "genres"])
 
 
 def users_with_gender(users: DataFrame, gender: str = "M") -> DataFrame:

@@ -30,7 +30,7 @@ RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "ingested_at"]
 
 def with_user_profile(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Every rating row with the rater's current age and gender (null if unknown)."""
-    profile = current_profiles(users).select("user_id", "age", "gender")
+    profile = current_profiles(users, ["age", "gender"]).select("user_id", "age", "gender")
     return join_broadcast_lookup(ratings.select(*RATING_COLUMNS), profile, "user_id")
 
 
@@ -50,7 +50,8 @@ FROM ratings r LEFT JOIN cur c USING (user_id)
 def counts_with_profile(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Rating count per user with the current profile's gender, age and zip code."""
     counts = count_by_key(ratings, ["user_id"], "n_ratings")
-    profile = current_profiles(users).select("user_id", "gender", "age", "zipcode")
+    profile = current_profiles(users, ["gender", "age", "zipcode"]).select(
+        "user_id", "gender", "age", "zipcode")
     return counts.join(profile, "user_id", "left")
 
 
@@ -147,7 +148,8 @@ def zipcode_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zip code of current profiles: users, rating rows and distinct raters."""
     ratings, users = tables.ratings(spark, data_dir), tables.users(spark, data_dir)
     counts = count_by_key(ratings, ["user_id"], "n")
-    profile = current_profiles(users).where(F.col("zipcode").isNotNull()).select("user_id", "zipcode")
+    profile = (current_profiles(users, ["zipcode"]).where(F.col("zipcode").isNotNull())
+               .select("user_id", "zipcode"))
     placed = profile.join(counts, "user_id", "left")
     return placed.groupBy("zipcode").agg(
         F.count(F.lit(1)).alias("n_users"),

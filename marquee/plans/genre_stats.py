@@ -20,13 +20,13 @@ from marquee.sources import tables
 
 def current_tags(movies: DataFrame) -> DataFrame:
     """movie_id and each distinct tag of its current row."""
-    return movie_tags(current_movies(movies), distinct=True).select("movie_id", "genre")
+    return movie_tags(current_movies(movies, ["genres"]), distinct=True).select("movie_id", "genre")
 
 
 def genre_mean_rating_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating and count per (genre tag, rater gender)."""
     ratings = tables.ratings(spark, data_dir).where(F.col("rating").isNotNull())
-    gender = current_profiles(tables.users(spark, data_dir)).select("user_id", "gender")
+    gender = current_profiles(tables.users(spark, data_dir), ["gender"]).select("user_id", "gender")
     rated = join_lookup(ratings.select("user_id", "movie_id", "rating"), gender, "user_id", "left")
     per_movie = rated.groupBy("movie_id", "gender").agg(F.sum("rating").alias("s"),
                                                          F.count(F.lit(1)).alias("c"))
@@ -52,7 +52,7 @@ GROUP BY t.genre, u.gender
 def age_genre_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per (rater age, genre tag); unknown raters have a null age."""
     ratings = tables.ratings(spark, data_dir).select("user_id", "movie_id")
-    age = current_profiles(tables.users(spark, data_dir)).select("user_id", "age")
+    age = current_profiles(tables.users(spark, data_dir), ["age"]).select("user_id", "age")
     aged = join_lookup(ratings, age, "user_id", "left")
     per_movie = count_by_key(aged, ["movie_id", "age"], "c")
     tagged = join_lookup(per_movie, current_tags(tables.movies(spark, data_dir)), "movie_id", "inner")
