@@ -3,7 +3,7 @@
 A dimension is broadcast only after its real size has been measured: the
 rows are counted and the bytes of their variable-width columns summed in one
 small aggregate job.  If the measured size is within the limit, the fact side
-is joined without any shuffle.  Otherwise the join stays a shuffle join and
+is joined without any shuffle.  Otherwise the join is a sort-merge join and
 adaptive execution splits skewed partitions (a key holding a large share of
 the fact rows is spread over several tasks).
 """
@@ -93,7 +93,10 @@ def join_lookup(fact: DataFrame, dim: DataFrame, on: list[str] | str,
         raise ValueError(f"unsupported lookup join kind {how!r}")
     if fits_broadcast(dim):
         return fact.join(F.broadcast(dim), keys, how)
-    return fact.join(dim, keys, how)
+    # Too large to replicate: a sort-merge join, so neither side must fit in
+    # memory.  The hint keeps the planner from broadcasting on its file-size
+    # estimate, which is not a bound on the in-memory size.
+    return fact.join(dim.hint("merge"), keys, how)
 
 
 def join_broadcast_lookup(fact: DataFrame, dim: DataFrame, on: list[str] | str) -> DataFrame:
