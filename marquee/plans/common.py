@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.tags import distinct_genre_tags, genre_tags, has_any_needle
+from marquee.functions.tags import has_any_needle
 from marquee.operators.aggregates import latest_by_key
+from marquee.operators.arrays import explode_tags
 
 ACTION_OR_DRAMA = ("Action", "Drama")
 
@@ -41,8 +42,8 @@ def users_with_gender(users: DataFrame, gender: str = "M") -> DataFrame:
 
 def movie_tags(movies: DataFrame, distinct: bool = False) -> DataFrame:
     """One row per (movie row, tag): movie_id, seq, genre."""
-    tags = distinct_genre_tags("genres") if distinct else genre_tags("genres")
-    return movies.select("movie_id", "seq", F.explode(tags).alias("genre"))
+    return explode_tags(movies.select("movie_id", "seq", "genres"), "genres", "genre",
+                        distinct).drop("genres")
 
 
 # SQL fragments for the reference statements: the latest row per key and the

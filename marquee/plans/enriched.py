@@ -16,10 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.text import text_key
 from marquee.operators.aggregates import count_by_key
 from marquee.operators.joins import join_broadcast_lookup, join_lookup, join_semi
-from marquee.operators.ranking import top_k, top_k_with_ties
+from marquee.operators.ranking import top_k_with_ties
 from marquee.operators.sets import union_tagged
 from marquee.plans.common import (ACTION_OR_DRAMA, current_profiles, qualifying_movies,
                                   users_with_gender)
@@ -69,30 +68,10 @@ LEFT JOIN cur USING (user_id)
 """
 
 
-def profile_of(ids: DataFrame, users: DataFrame, order: list) -> DataFrame:
-    """Current profile rows of a small set of user ids.
-
-    The id set (a top-k) is broadcast into the users scan first, so only the
-    chosen users' rows are deduplicated.
-    """
-    from marquee.operators.aggregates import latest_by_key
-    chosen = users.join(F.broadcast(ids.select("user_id")), "user_id", "left_semi")
-    return latest_by_key(chosen, ["user_id"], order)
-
-
-def top_raters_of(ratings: DataFrame, users: DataFrame, k: int = 10,
-                  profile_order: list | None = None) -> DataFrame:
-    """The k users with the most rating rows, ties by id as text, with profiles."""
-    counts = count_by_key(ratings, ["user_id"], "n_ratings")
-    top = top_k(counts, [F.col("n_ratings").desc(), text_key("user_id").asc()], k, "position")
-    profile = profile_of(top, users, profile_order or [F.col("seq")]).select("user_id", "age", "gender")
-    return (F.broadcast(top).join(profile, "user_id", "left")
-            .select("user_id", "age", "gender", "n_ratings", "position"))
-
-
 def top_raters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most active raters with their current age and gender."""
-    return top_raters_of(tables.ratings(spark, data_dir), tables.users(spark, data_dir), k)
+    from marquee import analyses
+    return analyses.top_raters(tables.ratings(spark, data_dir), tables.users(spark, data_dir), k)
 
 
 TOP_RATERS_SQL = """
@@ -108,11 +87,9 @@ SELECT user_id, age, gender, n_ratings, position FROM top LEFT JOIN cur USING (u
 
 def top_raters_with_ties(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The most active raters, keeping a tie group that crosses the cut whole."""
-    ratings, users = tables.ratings(spark, data_dir), tables.users(spark, data_dir)
-    counts = count_by_key(ratings, ["user_id"], "n_ratings")
-    top = top_k_with_ties(counts, "n_ratings", k, "rank")
-    profile = profile_of(top, users, [F.col("seq")]).select("user_id", "age", "gender")
-    return top.join(profile, "user_id", "left").select("user_id", "age", "gender", "n_ratings", "rank")
+    from marquee import analyses
+    return analyses.top_raters(tables.ratings(spark, data_dir), tables.users(spark, data_dir), k,
+                               ties="include")
 
 
 TOP_RATERS_WITH_TIES_SQL = """

@@ -23,31 +23,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee import schemas
+from marquee import analyses, schemas
 from marquee.functions.tags import has_any_needle
-from marquee.functions.text import text_key, whole_number_text
-from marquee.operators.aggregates import count_by_key, latest_by_key, sorted_distinct_list
+from marquee.functions.text import whole_number_text
+from marquee.operators.aggregates import latest_by_key, sorted_distinct_list
 from marquee.operators.filters import filter_named_in, having_count_above
-from marquee.operators.ranking import top_k
 from marquee.plans.bands import rating_band
 from marquee.plans.catalog import DEFAULT_REQUEST
 from marquee.plans.common import ACTION_OR_DRAMA, movie_tags
 from marquee.plans.profiles import youngest, zipcode_means
 from marquee.session import fresh_path
 from marquee.sources import tables
+from marquee.sources.delivered import stored_rows, write_checked
 from marquee.sources.tsv import scan_tsv, tsv_line, write_report, write_tsv
 
 TOP_RATERS_HEADER = "UserId Age Gender \tCount\t"
 
 
-def _valid(spark: SparkSession, lines: DataFrame, source: str, out: str) -> DataFrame:
-    """Write one source's checked lines under ``out/<source>`` and read back the typed rows."""
-    from marquee.plans.delivery import ingest
-    return ingest(spark, lines, source, f"{out}/{source}")
+def _load(spark: SparkSession, lines: DataFrame, out: str, *sources: str) -> dict[str, DataFrame]:
+    """Check and type the sources' lines in one pass, stored under ``out/loaded``.
+
+    Rejected lines stay in the same folder as the quarantine.
+    """
+    write_checked(lines, f"{out}/loaded", sources)
+    return {s: stored_rows(spark, f"{out}/loaded", s) for s in sources}
 
 
 def active_users_report(spark: SparkSession, lines: DataFrame, out: str, n: int = 50) -> DataFrame:
-    ratings = _valid(spark, lines, "ratings", f"{out}/loaded")
+    ratings = _load(spark, lines, out, "ratings")["ratings"]
     active = having_count_above(ratings, ["user_id"], n, "n_ratings")
     write_tsv(active, f"{out}/result")
     return scan_tsv(spark, f"{out}/result", T.StructType([
@@ -63,7 +66,7 @@ def active_users_job(spark: SparkSession, data_dir: str, n: int = 50,
 
 def genres_of_titles_report(spark: SparkSession, lines: DataFrame, out: str,
                             request: str = DEFAULT_REQUEST) -> DataFrame:
-    movies = _valid(spark, lines, "movies", f"{out}/loaded")
+    movies = _load(spark, lines, out, "movies")["movies"]
     named = filter_named_in(movies.withColumn("seq", F.lit(0).cast("bigint")), "title", request)
     line = sorted_distinct_list(movie_tags(named), "genre", ",", "genres")
     write_report(line, f"{out}/result", F.col("genres"), [F.lit(0)])
@@ -80,7 +83,7 @@ def genres_of_titles_job(spark: SparkSession, data_dir: str, request: str = DEFA
 
 def youngest_zipcodes_report(spark: SparkSession, lines: DataFrame, out: str,
                              k: int = 105) -> DataFrame:
-    users = _valid(spark, lines, "users", f"{out}/loaded")
+    users = _load(spark, lines, out, "users")["users"]
     write_tsv(zipcode_means(users).select("zipcode", "avg_age"), f"{out}/means")
     saved = scan_tsv(spark, f"{out}/means", schemas.ZIPCODE_MEANS)
     low = youngest(saved.where(F.col("avg_age").isNotNull()), k)
@@ -96,15 +99,9 @@ def youngest_zipcodes_job(spark: SparkSession, data_dir: str, k: int = 105,
 
 
 def top_raters_lines(spark: SparkSession, lines: DataFrame, out: str, k: int = 10) -> DataFrame:
-    ratings = _valid(spark, lines, "ratings", f"{out}/loaded")
-    users = _valid(spark, lines, "users", f"{out}/loaded")
-    counts = count_by_key(ratings, ["user_id"], "n_ratings")
-    top = top_k(counts, [F.col("n_ratings").desc(), text_key("user_id").asc()], k, "position")
-    chosen = users.join(F.broadcast(top.select("user_id")), "user_id", "left_semi")
-    profile = latest_by_key(chosen.select("user_id", "age", "gender", "path", "line_no"),
-                            ["user_id"], [F.col("path"), F.col("line_no")])
-    rows = (F.broadcast(top).join(profile.select("user_id", "age", "gender"), "user_id", "left")
-            .select("user_id", "age", "gender", "n_ratings", "position"))
+    loaded = _load(spark, lines, out, "users", "ratings")
+    ratings, users = loaded["ratings"], loaded["users"]
+    rows = analyses.top_raters(ratings, users, k, "cut", [F.col("path"), F.col("line_no")])
     line = F.concat(F.col("user_id").cast("string"), F.lit(" "),
                     F.coalesce(whole_number_text("age"), F.lit("")), F.lit("\t\t"),
                     F.coalesce(F.col("gender"), F.lit("")), F.lit(" \t"),
@@ -122,9 +119,8 @@ def top_raters_report_job(spark: SparkSession, data_dir: str, k: int = 10,
 
 def rating_band_lines(spark: SparkSession, lines: DataFrame, out: str, gender: str = "M",
                       needles=ACTION_OR_DRAMA, lo: float = 4.4, hi: float = 4.7) -> DataFrame:
-    users = _valid(spark, lines, "users", f"{out}/loaded")
-    movies = _valid(spark, lines, "movies", f"{out}/loaded")
-    ratings = _valid(spark, lines, "ratings", f"{out}/loaded")
+    loaded = _load(spark, lines, out, "users", "movies", "ratings")
+    users, movies, ratings = loaded["users"], loaded["movies"], loaded["ratings"]
     audience = users.where(F.col("gender") == F.lit(gender)).select("user_id").distinct()
     qualifying = latest_by_key(
         movies.where(has_any_needle("genres", needles)).select("movie_id", "title", "genres",

@@ -54,3 +54,48 @@ def test_text_files_read_back_as_numbered_lines(spark, tmp_path):
     prefix = "file:" + str(root) + "/"
     rel = back.select(F.expr(f"substring(path, {len(prefix) + 1})").alias("path"), "line_no", "line")
     assert rel.exceptAll(lines).count() == 0 and lines.exceptAll(rel).count() == 0
+
+
+def write_files(root, files):
+    for name, text in files.items():
+        target = root / name
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text(text)
+    return [str(root / name) for name in files]
+
+
+def test_delimited_ingest_modes(spark, tmp_path):
+    from pyspark.sql import types as T
+    from marquee.sources.delimited import ingest_delimited
+    # Made-up users lines, one with a non-numeric age.
+    paths = write_files(tmp_path, {"u/users.dat": "1::M::25::4::01234\n\n2::F::x::4::00001\n"})
+    schema = T.StructType(schemas.USERS.fields[:5])
+    with pytest.raises(ValueError):
+        ingest_delimited(spark, paths, schema)
+    rows = ingest_delimited(spark, paths, schema, on_error="drop")
+    assert [(r.user_id, r.age, r.zipcode) for r in rows.collect()] == [(1, 25.0, "01234")]
+    loaded = ingest_delimited(spark, paths, schema, on_error="quarantine")
+    assert [(r.line_no, r.reason) for r in loaded.rejects.collect()] == [(3, "bad_value")]
+
+
+def test_tokenized_ingest_shifts_fields_left(spark, tmp_path):
+    from pyspark.sql import types as T
+    from marquee.sources.delimited import ingest_tokenized
+    paths = write_files(tmp_path, {"u/users.dat": "12::::25::4::01234\n"})
+    schema = T.StructType([T.StructField("user_id", T.LongType()),
+                           T.StructField("age", T.DoubleType()),
+                           T.StructField("occupation", T.StringType()),
+                           T.StructField("zipcode", T.StringType())])
+    got = ingest_tokenized(spark, paths, schema).collect()[0]
+    assert (got.user_id, got.age, got.occupation, got.zipcode) == (12, 25.0, "4", "01234")
+
+
+def test_routed_ingest_ignores_unmatched_files(spark, tmp_path):
+    from marquee.sources.delimited import ingest_routed
+    paths = write_files(tmp_path, {"d/users.dat": "1::M::25::4::01234\n",
+                                   "d/ratings.dat": "1::2::3::4\n1::3::4\n",
+                                   "d/notes.txt": "free text\n"})
+    routed = ingest_routed(spark, [str(tmp_path / "d")])
+    assert routed["users"].count() == 1 and routed["ratings"].count() == 2
+    assert routed["movies"].count() == 0
+    assert len(paths) == 3
