@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import shared_dir
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, position: str | None = None) -> DataFrame:
     """The first ``k`` rows in the given order, ties cut by later terms."""
@@ -55,6 +57,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     so that the per-partition counts and the rows they offset come from the
     same materialised layout.
     """
+    shared_dir(df.sparkSession)
     mask = (1 << 33) - 1
     tagged = (df.repartitionByRange(*order)
               .sortWithinPartitions(*order)

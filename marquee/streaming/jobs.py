@@ -4,6 +4,11 @@ Each ``start_*`` function starts one query and returns it.  ``trigger``
 defaults to processing everything available and stopping, which is how a
 scheduled run catches up; pass ``{"processingTime": "1 minute"}`` to run
 continuously.  ``checkpoint`` must be a durable shared folder, one per job.
+
+By default all files that have arrived form one micro-batch.  Jobs with a
+watermark assume files arrive in event-time order; ``max_files`` splits an
+arrival into several batches only when its files do not overlap in time
+(otherwise rows of a later batch could fall behind the watermark).
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions.text import format_decimal
+from marquee.plans.activity import utc_date
 from marquee.operators.joins import fits_broadcast
 from marquee.sources.delivered import checked_typed, typed_columns
 from marquee.streaming.sinks import changelog_writer, current_rows
@@ -36,7 +42,7 @@ def read_arriving(spark: SparkSession, landing: str, schema, max_files: int | No
 # -- Ingest of delivered ratings lines -------------------------------------------------------
 
 def start_ratings_ingest(spark: SparkSession, landing: str, table: str, quarantine: str,
-                         checkpoint: str, trigger: dict | None = None, max_files: int | None = 1):
+                         checkpoint: str, trigger: dict | None = None, max_files: int | None = None):
     """Parse arriving delivered lines into the typed ratings table.
 
     Lines of files routed to ratings are validated as the batch loader does;
@@ -68,7 +74,7 @@ def ingested_ratings(spark: SparkSession, table: str) -> DataFrame:
 # -- Running count per user ------------------------------------------------------------------
 
 def start_user_counts(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                      trigger: dict | None = None, max_files: int | None = 1):
+                      trigger: dict | None = None, max_files: int | None = None):
     """Keep a running count of rating rows per user (state kept in the checkpoint)."""
     ratings = read_arriving(spark, landing, schemas.RATINGS, max_files)
     counts = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"))
@@ -85,7 +91,7 @@ def users_above(spark: SparkSession, out: str, n: int = 50) -> DataFrame:
 
 def start_daily_movie_counts(spark: SparkSession, landing: str, out: str, checkpoint: str,
                              lateness_hours: int = 24, trigger: dict | None = None,
-                             max_files: int | None = 1):
+                             max_files: int | None = None):
     """Daily rating counts per movie, not counting rows that arrive too late.
 
     A row is late when ``ingested_at`` is more than ``lateness_hours`` after
@@ -102,7 +108,7 @@ def start_daily_movie_counts(spark: SparkSession, landing: str, out: str, checkp
     days = (on_time.withWatermark("rated_at", f"{lateness_hours} hours")
             .groupBy("movie_id", F.window("rated_at", "1 day").alias("w"))
             .agg(F.count(F.lit(1)).alias("n"))
-            .select("movie_id", F.to_date(F.col("w.start")).alias("day"), "n"))
+            .select("movie_id", utc_date("w.start").alias("day"), "n"))
     writer = (days.writeStream.outputMode("update").foreachBatch(changelog_writer(out))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
@@ -126,7 +132,7 @@ def daily_movie_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def start_dedup_ratings(spark: SparkSession, landing: str, table: str, checkpoint: str,
                         delay: str = "1 hour", trigger: dict | None = None,
-                        max_files: int | None = 1):
+                        max_files: int | None = None):
     """Pass each distinct ratings row once, dropping exact re-deliveries.
 
     An exact repeat has the same ``ingested_at`` as its first copy, so the
@@ -144,7 +150,7 @@ def start_dedup_ratings(spark: SparkSession, landing: str, table: str, checkpoin
 # -- Current profile per user ----------------------------------------------------------------
 
 def start_current_profiles(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                           trigger: dict | None = None, max_files: int | None = 1):
+                           trigger: dict | None = None, max_files: int | None = None):
     """Keep, per user_id, the profile row with the greatest seq seen so far.
 
     Rows may arrive in any order; a row with a smaller seq never replaces a
@@ -168,7 +174,7 @@ def current_profiles_table(spark: SparkSession, out: str) -> DataFrame:
 
 def start_rating_band(spark: SparkSession, landing: str, audience_ids: DataFrame,
                       movies: DataFrame, out: str, checkpoint: str,
-                      trigger: dict | None = None, max_files: int | None = 1):
+                      trigger: dict | None = None, max_files: int | None = None):
     """Keep per-movie sums and counts of audience ratings on qualifying movies.
 
     ``audience_ids`` (user_id) and ``movies`` (movie_id, title, genres, unique
