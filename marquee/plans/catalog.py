@@ -14,7 +14,10 @@ from marquee.functions.tags import distinct_genre_tags
 from marquee.operators.aggregates import distinct_values, sorted_distinct_list
 from marquee.operators.filters import filter_any_tag, filter_named_in
 from marquee.plans.common import ACTION_OR_DRAMA, current_movies, movie_tags, tags_sql
+from marquee import schemas
+from marquee.session import fresh_path
 from marquee.sources import tables
+from marquee.sources.versioned import merge_latest
 
 # Titles the genre lookups ask about by default: two catalogue titles joined
 # by a comma, as a request string names them.
@@ -144,9 +147,20 @@ WHERE contains(genres, 'Action') OR contains(genres, 'Drama')
 """
 
 
-def upsert_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current catalogue: per movie_id, its row with the greatest seq."""
-    return current_movies(tables.movies(spark, data_dir))
+def merge_catalog_rows(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Merge catalogue rows into the stored current catalogue at ``table``.
+
+    Per movie_id the row with the greatest seq wins; an earlier row never
+    overwrites a later one, whatever order the batches come in.
+    """
+    return merge_latest(spark, table, rows.select(*schemas.MOVIES.fieldNames()), ["movie_id"],
+                        [F.col("seq")])
+
+
+def upsert_movie_catalog(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the movies rows into the current catalogue table and return it."""
+    return merge_catalog_rows(spark, table or fresh_path(spark, "catalogue"),
+                              tables.movies(spark, data_dir))
 
 
 UPSERT_MOVIE_CATALOG_SQL = """

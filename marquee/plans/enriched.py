@@ -22,6 +22,7 @@ from marquee.operators.ranking import top_k_with_ties
 from marquee.operators.sets import union_tagged
 from marquee.plans.common import (ACTION_OR_DRAMA, current_profiles, qualifying_movies,
                                   users_with_gender)
+from marquee.session import fresh_path
 from marquee.sources import tables
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "ingested_at"]
@@ -156,9 +157,16 @@ def orphans(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFram
             .select(*RATING_COLUMNS, missing.alias("missing")))
 
 
-def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orphans(tables.ratings(spark, data_dir), tables.users(spark, data_dir),
-                   tables.movies(spark, data_dir))
+def orphan_ratings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Rating rows with an unknown user or movie, written as a quality table.
+
+    ``out`` (a new folder under the shared folder by default) must not exist;
+    the table is returned as read back.
+    """
+    path = out or fresh_path(spark, "orphan-ratings")
+    orphans(tables.ratings(spark, data_dir), tables.users(spark, data_dir),
+            tables.movies(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 ORPHAN_RATINGS_SQL = """

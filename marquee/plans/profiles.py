@@ -9,10 +9,10 @@ from marquee import schemas
 from marquee.operators.aggregates import mean_by_key
 from marquee.operators.filters import filter_equals
 from marquee.operators.ranking import bottom_k_descending
-from marquee.plans.common import current_profiles
 from marquee.session import fresh_path
 from marquee.sources import tables
 from marquee.sources.tsv import scan_tsv, write_tsv
+from marquee.sources.versioned import merge_latest
 
 
 def male_users(spark: SparkSession, data_dir: str, gender: str = "M") -> DataFrame:
@@ -60,9 +60,24 @@ FROM (SELECT zipcode, avg(age) AS avg_age FROM users
 """
 
 
-def upsert_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current-profile table: per user_id, its row with the greatest seq."""
-    return current_profiles(tables.users(spark, data_dir))
+def merge_profile_rows(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Merge profile rows into the stored current-profile table at ``table``.
+
+    Per user_id the row with the greatest seq wins; an earlier row never
+    overwrites a later one, whatever order the batches come in.
+    """
+    return merge_latest(spark, table, rows.select(*schemas.USERS.fieldNames()), ["user_id"],
+                        [F.col("seq")])
+
+
+def upsert_user_profiles(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the users rows into the current-profile table and return it.
+
+    ``table`` is the stored profile table (by default a new one under the
+    shared folder, which makes the result the latest row per user_id).
+    """
+    return merge_profile_rows(spark, table or fresh_path(spark, "profiles"),
+                              tables.users(spark, data_dir))
 
 
 UPSERT_USER_PROFILES_SQL = """
@@ -71,15 +86,6 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY seq DESC) = 1
 """
 
 
-def merge_profiles(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge update rows into a current-profile table.
-
-    A row replaces the stored profile only if its seq is greater, so applying
-    batches in any order and any grouping gives the same table.
-    """
-    return current_profiles(current.unionByName(updates.select(*current.columns)))
-
-
 def zipcode_means_roundtrip(spark: SparkSession, users: DataFrame, path: str) -> DataFrame:
     """Write per-zip means as tab-separated text at ``path`` and read them back typed."""
     means = zipcode_means(users).select("zipcode", "avg_age")
