@@ -9,23 +9,24 @@ from marquee.operators.ranking import top_k
 
 
 def approx_distinct_by_key(df: DataFrame, key: str, value: str, name: str = "est",
-                           rsd: float = 0.01) -> DataFrame:
+                           rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct values per key.
 
     Each task keeps one fixed-size sketch per key and sketches merge across
-    tasks, so memory per key is bounded by the sketch size, not by the key's
-    row count.  At ``rsd=0.01`` small cardinalities are counted exactly by the
-    sketch's linear-counting range.
+    tasks, so memory per key is bounded by the sketch size (about 3 KB at
+    ``rsd=0.02``), not by the key's row count.  Small cardinalities fall in
+    the sketch's linear-counting range and come out exact or within one.
     """
     return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("bigint").alias(name))
 
 
 def approx_median_by_key(df: DataFrame, key: str, value: str, name: str = "median",
-                         count_name: str = "n", accuracy: int = 10000) -> DataFrame:
+                         count_name: str = "n", accuracy: int = 1000) -> DataFrame:
     """Greenwald-Khanna median per key over non-null values, with the exact count.
 
     The returned value is one of the key's values whose rank is within
-    ``n / accuracy`` of the middle rank.
+    ``n / accuracy`` of the middle rank; the per-key summary stays
+    proportional to ``accuracy``, whatever the key's row count.
     """
     return (df.where(F.col(value).isNotNull()).groupBy(key)
             .agg(F.percentile_approx(value, 0.5, accuracy).alias(name),

@@ -9,14 +9,14 @@ from marquee.sources import tables
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str,
-                                     rsd: float = 0.01) -> DataFrame:
+                                     rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct raters per movie."""
     return approx_distinct_by_key(tables.ratings(spark, data_dir), "movie_id", "user_id",
                                   "est_raters", rsd)
 
 
 def approx_median_rating_by_movie(spark: SparkSession, data_dir: str,
-                                  accuracy: int = 10000) -> DataFrame:
+                                  accuracy: int = 1000) -> DataFrame:
     """Approximate median of non-null ratings per movie, with the exact count."""
     return approx_median_by_key(tables.ratings(spark, data_dir), "movie_id", "rating",
                                 "median_rating", "n", accuracy)

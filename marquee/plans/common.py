@@ -46,7 +46,7 @@ def movie_tags(movies: DataFrame, distinct: bool = False) -> DataFrame:
                         distinct).drop("genres")
 
 
-# SQL fragments for the reference statements: the latest row per key and the
+# SQL fragments for the equivalent statements: the latest row per key and the
 # tag split (trailing empty tags dropped, inner ones kept).
 CURRENT_USERS_CTE = """cur_users AS (
   SELECT * FROM users QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY seq DESC) = 1)"""

@@ -143,7 +143,7 @@ def _from_lines(ingest_sql: str) -> str:
     return f"({ingest_sql})"
 
 
-def _reference_sql():
+def _equivalent_sql():
     from marquee.plans.delivery import INGEST_MOVIES_SQL, INGEST_RATINGS_SQL, INGEST_USERS_SQL
     from marquee.plans.common import tags_sql
     users, movies, ratings = (_from_lines(INGEST_USERS_SQL), _from_lines(INGEST_MOVIES_SQL),
@@ -187,4 +187,4 @@ SELECT *, row_number() OVER (ORDER BY CAST(movie_id AS VARCHAR) || 'M') AS posit
 
 
 (ACTIVE_USERS_JOB_SQL, GENRES_OF_TITLES_JOB_SQL, YOUNGEST_ZIPCODES_JOB_SQL,
- TOP_RATERS_REPORT_JOB_SQL, MOVIES_IN_RATING_BAND_JOB_SQL) = _reference_sql()
+ TOP_RATERS_REPORT_JOB_SQL, MOVIES_IN_RATING_BAND_JOB_SQL) = _equivalent_sql()

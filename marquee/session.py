@@ -58,8 +58,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediates.
 
     The cluster names it in ``spark.checkpoint.dir``; that value is used as
-    is.  Only when nothing is configured (a local session, as in tests) does
-    this create a private temporary folder and register it.
+    is.  Only a local session with nothing configured (as in tests) gets a
+    private temporary folder; on a cluster an unset folder is an error,
+    because a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -69,6 +70,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared, durable folder")
     local = tempfile.mkdtemp(prefix="marquee-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

@@ -10,7 +10,7 @@ from marquee.plans import approx
 from marquee.sources import tables
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "odd"])
 def folder(request):
     return data_dir(request.param)
 
