@@ -1,0 +1 @@
+"""Column expressions: tag lists, delimited-field parsing and text rendering."""

@@ -1,0 +1 @@
+"""Table operators that work on any DataFrame given column names."""

@@ -1,0 +1 @@
+"""Reading and writing tables: Parquet folders, delivered text lines, TSV and reports."""

@@ -68,7 +68,8 @@ def start_ratings_ingest(spark: SparkSession, landing: str, table: str, quaranti
 
 
 def ingested_ratings(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*typed_columns("ratings"), "path", "line_no")
+    """The typed ratings table written by :func:`start_ratings_ingest`."""
+    return spark.read.parquet(table).select(*schemas.RATINGS_LINES.fieldNames())
 
 
 # -- Running count per user ------------------------------------------------------------------
