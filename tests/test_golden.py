@@ -94,3 +94,23 @@ def test_genres_job_writes_one_line(spark, golden, tmp_path):
                               out=out)
     assert [r.value for r in spark.read.text(f"{out}/result").collect()] == [
         "Action,Comedy,Drama,Horror"]
+
+
+def test_command_line_jobs_read_text_files(spark, tmp_path):
+    from fixtures import GOLDEN_FILES
+    from marquee.cli import parse_args, run
+    for name, text in GOLDEN_FILES.items():
+        target = tmp_path / "in" / name
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text(text + "\n")
+    inputs = str(tmp_path / "in")
+    got = run(spark, parse_args(["active-users", inputs, str(tmp_path / "a"), "--n", "2"]))
+    assert rows(got, ["user_id"]) == [(1, 4), (3, 3)]
+    band = run(spark, parse_args(["rating-band", inputs, str(tmp_path / "b")]))
+    assert [r[0] for r in rows(band, ["position"])] == [10, 1, 2]
+    only = str(tmp_path / "in" / "drop" / "b000" / "ratings.dat")
+    renamed = tmp_path / "plain.txt"
+    renamed.write_text(open(only).read())
+    got = run(spark, parse_args(["active-users", str(renamed), str(tmp_path / "c"), "--n", "2",
+                                 "--as", "ratings"]))
+    assert rows(got, ["user_id"]) == [(1, 4), (3, 3)]
