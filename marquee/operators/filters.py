@@ -9,13 +9,27 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.tags import has_any_needle
 from marquee.operators.aggregates import count_by_key, sum_count_mean
 
 
+def keep_where(df: DataFrame, cond: Column, columns: list[Column | str]) -> DataFrame:
+    """The given columns of the rows where ``cond`` holds, inputs computed once.
+
+    A plain filter is pushed below the projections it reads from, with every
+    derived column it names inlined; a check that reads the split fields of
+    a line many times would then split the line once per reference.
+    Exploding an array that is null for unwanted rows selects the same rows,
+    and no filter is pushed through the generator, so each line is split
+    once.
+    """
+    kept = F.explode(F.when(cond, F.array(F.struct(*columns)))).alias("_kept")
+    return df.select(kept).select("_kept.*")
+
+
 def drop_blank_lines(df: DataFrame, col: str = "value") -> DataFrame:
     """Drop zero-length lines; whitespace-only lines stay."""
     return df.where(F.length(F.col(col)) > 0)

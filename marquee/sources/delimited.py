@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.parsing import DECIMAL, DIGITS, split_fields, strip_one_cr, tokenize
+from marquee.operators.filters import keep_where
 from marquee.sources.delivered import Loaded, ROUTES, base_name, scan_lines
 
 _INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
@@ -84,8 +85,8 @@ def _load(lines: DataFrame, fields: Column, schema: T.StructType, min_fields: in
               .when(~F.col("_parsed"), "bad_value"))
     typed = typed.withColumn("reason", reason)
     names = [f.name for f in schema.fields]
-    rows = typed.where(F.col("reason").isNull()).select(*names, "path", "line_no")
-    rejects = typed.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
+    rows = keep_where(typed, F.col("reason").isNull(), [*names, "path", "line_no"])
+    rejects = keep_where(typed, F.col("reason").isNotNull(), ["path", "line_no", "line", "reason"])
     if on_error == "drop":
         return rows
     if on_error == "quarantine":
