@@ -2,8 +2,13 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir
+from marquee.operators.filters import keep_where
 from marquee.plans import activity, bands, enriched, genre_stats, profiles
+from marquee.sources import tables
+from marquee.sources.delivered import load_ratings, rejected_lines
 
 
 def plan_text(df) -> str:
@@ -67,3 +72,23 @@ def test_counts_aggregate_before_the_profile_join(spark, sf):
 def test_no_python_evaluation(spark, sf, fn):
     plan = final_plan(fn(spark, sf))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+@pytest.mark.parametrize("pick", [lambda lines: load_ratings(lines).rows, rejected_lines],
+                         ids=["valid", "rejected"])
+def test_delivered_lines_are_split_once(spark, sf, pick):
+    # Both references to the split sit in the one projection that builds the
+    # fields; a validity filter pushed below it would add one per field read.
+    plan = plan_text(pick(tables.dat_lines(spark, sf)))
+    assert plan.count("split(") <= 2
+
+
+def test_keep_where_selects_like_a_filter(spark):
+    rows = [(1, "a", 5), (2, None, 0), (3, "c", None), (4, "d", 7), (4, "d", 7)]
+    df = spark.createDataFrame(rows, "k int, v string, n int")
+    cond = (F.col("n") > 1) & F.col("v").isNotNull()
+    got = keep_where(df, cond, ["k", F.upper("v").alias("v"), "n"])
+    want = df.where(cond).select("k", F.upper("v").alias("v"), "n")
+    assert got.columns == ["k", "v", "n"]
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert len(got.collect()) == 3
