@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import text_key
 from marquee.operators.aggregates import count_by_key, latest_by_key
 from marquee.operators.filters import having_count_above
+from marquee.operators.joins import join_lookup
 from marquee.operators.ranking import top_k, top_k_with_ties
 from marquee.plans.bands import rating_band
 from marquee.plans.catalog import genres_of_matching
@@ -36,13 +37,19 @@ def youngest_zipcodes(users: DataFrame, k: int = 105) -> DataFrame:
     return youngest(zipcode_means(users), k)
 
 
-def profile_of(ids: DataFrame, users: DataFrame, order: list[Column] | None = None) -> DataFrame:
-    """Latest profile rows of a small set of user ids (a top-k).
+def profile_of(ids: DataFrame, users: DataFrame, order: list[Column] | None = None,
+               bounded: bool = True) -> DataFrame:
+    """Latest profile rows of a set of user ids, such as a top-k.
 
     The id set is broadcast into the users scan, so only the chosen users'
-    rows are deduplicated.
+    rows are deduplicated.  ``bounded`` says the set is at most k rows; a set
+    that is not (ties kept whole) is measured before it is broadcast.
     """
-    chosen = users.join(F.broadcast(ids.select("user_id")), "user_id", "left_semi")
+    picked = ids.select("user_id")
+    if bounded:
+        chosen = users.join(F.broadcast(picked), "user_id", "left_semi")
+    else:
+        chosen = join_lookup(users, picked, "user_id", "left_semi")
     return latest_by_key(chosen, ["user_id"], order or [F.col("seq")])
 
 
@@ -65,10 +72,13 @@ def top_raters(ratings: DataFrame, users: DataFrame, k: int = 10, ties: str = "c
         order_col = "rank"
     else:
         raise ValueError(f"unknown ties mode {ties!r}")
+    bounded = ties == "cut"
     profile = profile_of(top, users.select("user_id", "age", "gender", *(
-        ["seq"] if profile_order is None else ["path", "line_no"])), profile_order)
-    return (F.broadcast(top).join(profile.select("user_id", "age", "gender"), "user_id", "left")
-            .select("user_id", "age", "gender", "n_ratings", order_col))
+        ["seq"] if profile_order is None else ["path", "line_no"])), profile_order, bounded)
+    attrs = profile.select("user_id", "age", "gender")
+    joined = (top.join(F.broadcast(attrs), "user_id", "left") if bounded
+              else join_lookup(top, attrs, "user_id", "left"))
+    return joined.select("user_id", "age", "gender", "n_ratings", order_col)
 
 
 def movies_in_rating_band(ratings: DataFrame, users: DataFrame, movies: DataFrame,
