@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.credentials import secrets
+from marquee.llm.personal_data import personal_data
+from marquee.llm.pieces import encode_pieces
 from marquee.llm.repeated_passages import remove_repeated_passages
 
 
@@ -22,3 +25,23 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     kept = remove_repeated_passages(_table(spark, data_dir, "documents"), window=13)
     return kept.select("doc_id", "n_words", "n_removed",
                        F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much personal data of each kind it holds, and where."""
+    found = personal_data(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.col("core_sha256").alias("base_sha256"),
+                        "spans", "n_link", "n_account")
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many secrets of each kind it holds, and where."""
+    found = secrets(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.col("core_sha256").alias("base_sha256"),
+                        "spans", "n_random")
+
+
+def document_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its token count, and digests of its token ids and of the text decoded from them."""
+    return encode_pieces(_table(spark, data_dir, "documents"),
+                         outputs=("n_tokens", "ids_sha256", "decoded_sha256", "covered_bytes"))
