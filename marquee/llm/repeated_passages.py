@@ -28,7 +28,7 @@ from marquee.llm.words import mix, run_prints, runs_within, utf8_buffer, word_bo
 from marquee.operators.joins import join_lookup
 
 # Edges a task holds at once, before and after the exchange.
-CHUNK_EDGES = 2_000_000
+CHUNK_EDGES = 1_000_000
 
 _DEALT = "bucket int, settled boolean, prints binary, docs binary, positions binary"
 
@@ -84,62 +84,78 @@ def _dealing(window: int, buckets: int):
     return deal
 
 
-def _by_document(docs: np.ndarray, positions: np.ndarray) -> Iterator[pa.RecordBatch]:
-    order = np.lexsort((positions, docs))
-    docs, positions = docs[order], positions[order]
-    cuts = np.r_[np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]]), len(docs)]
-    for k in range(0, len(cuts) - 1, 10_000):
-        own = cuts[k:k + 10_001]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(docs[own[:-1]]), pa.array([planes(positions[a:b]) for a, b in zip(own, own[1:])], pa.binary())],
-            ["doc_id", "positions"])
-
+def _settling(buckets: int):
+    """Compare the edges of one bucket after another; rows arrive sorted by bucket.
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the edges of one bucket after another; rows arrive sorted by bucket."""
-    found, held = [], 0
-    bucket, parts = None, []
+    Repeated edges leave in packed rows again, dealt by document this time.
+    """
+    def send(found):
+        docs, positions = (np.concatenate(x) for x in zip(*found))
+        bucket = (mix(docs.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+        order = np.lexsort((positions, docs, bucket))
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        filled = np.flatnonzero(np.diff(cuts))
+        own = [order[cuts[b]:cuts[b + 1]] for b in filled]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(filled, pa.int32()), pa.array([planes(docs[x]) for x in own], pa.binary()),
+             pa.array([planes(positions[x]) for x in own], pa.binary())], ["bucket", "docs", "positions"])
 
-    def close():
+    def close(parts):
         prints, docs, positions = (np.concatenate(x) for x in zip(*parts))
         later = _later(prints, docs)
         return docs[later], positions[later]
 
-    for batch in batches:
-        for row in batch.to_pylist():
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held, bucket, parts = [], 0, None, []
+        for row in (row for batch in batches for row in batch.to_pylist()):
             docs, positions = from_planes(row["docs"], np.int64), from_planes(row["positions"], np.uint32)
             if row["settled"]:
                 found.append((docs, positions))
                 held += len(docs)
             else:
                 if row["bucket"] != bucket and parts:
-                    found.append(close())
+                    found.append(close(parts))
                     held += len(found[-1][0])
                     parts = []
                 bucket = row["bucket"]
                 parts.append((np.frombuffer(row["prints"], np.uint64), docs, positions))
             if held >= CHUNK_EDGES:
-                yield from _by_document(*(np.concatenate(x) for x in zip(*found)))
+                yield from send(found)
                 found, held = [], 0
-    if parts:
-        found.append(close())
-    if found:
-        docs, positions = (np.concatenate(x) for x in zip(*found))
-        if len(docs):
-            yield from _by_document(docs, positions)
+        if parts:
+            found.append(close(parts))
+        if found:
+            yield from send(found)
+    return settle
 
 
 def _compacting(window: int):
-    """Neighbouring repeated edges of a document as (begin, end) word spans."""
+    """Neighbouring repeated edges of each document as (begin, end) word spans."""
+    def spans(parts):
+        docs, positions = (np.concatenate(x) for x in zip(*parts))
+        order = np.lexsort((positions, docs))
+        docs, begins = docs[order], positions[order].astype(np.int64)
+        # A path ends where the document does, or where the next edge leaves a gap.
+        cut = np.flatnonzero((np.diff(docs) != 0) | (np.diff(begins) > window))
+        heads, tails = np.r_[0, cut + 1], np.r_[cut, len(docs) - 1]
+        pairs = np.stack([begins[heads], begins[tails] + window], axis=1).astype(np.int32)
+        docs = docs[heads]
+        own = np.r_[np.flatnonzero(np.r_[True, np.diff(docs) != 0]), len(docs)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(docs[own[:-1]]), pa.array([pairs[a:b].tobytes() for a, b in zip(own, own[1:])], pa.binary())],
+            ["doc_id", "spans"])
+
     def compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for parts in batch.column(1).to_pylist():
-                at = np.unique(np.concatenate([from_planes(p, np.uint32) for p in parts])).astype(np.int64)
-                gap = np.flatnonzero(np.diff(at) > window)  # spans that touch become one
-                begins, ends = at[np.r_[0, gap + 1]], at[np.r_[gap, len(at) - 1]] + window
-                out.append(np.stack([begins, ends], axis=1).astype(np.int32).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], ["doc_id", "spans"])
+        bucket, parts = None, []
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if row["bucket"] != bucket and parts:
+                yield from spans(parts)
+                parts = []
+            bucket = row["bucket"]
+            if row["docs"]:
+                parts.append((from_planes(row["docs"], np.int64), from_planes(row["positions"], np.uint32)))
+        if parts:
+            yield from spans(parts)
     return compact
 
 
@@ -163,9 +179,9 @@ def repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_id",
     buckets = max(4 * partitions, size // 8_000_000)  # at most about a million edges in each
     dealt = pairs.mapInArrow(_dealing(window, buckets), _DEALT)
     later = (dealt.repartition(partitions, "bucket").sortWithinPartitions("bucket")
-             .mapInArrow(_settle, "doc_id long, positions binary"))
-    gathered = later.groupBy("doc_id").agg(F.collect_list("positions").alias("positions"))
-    return gathered.mapInArrow(_compacting(window), "doc_id long, spans binary")
+             .mapInArrow(_settling(buckets), "bucket int, docs binary, positions binary"))
+    return (later.repartition(partitions, "bucket").sortWithinPartitions("bucket")
+            .mapInArrow(_compacting(window), "doc_id long, spans binary"))
 
 
 def _cutting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
