@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.credentials import secrets
+from marquee.llm.languages import identify_languages, learn_languages
+from marquee.llm.nearest import top_inner_products
 from marquee.llm.personal_data import personal_data
 from marquee.llm.pieces import encode_pieces
 from marquee.llm.repeated_passages import remove_repeated_passages
+from marquee.llm.web_archive import archive_pages, read_archives
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +48,22 @@ def document_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its token count, and digests of its token ids and of the text decoded from them."""
     return encode_pieces(_table(spark, data_dir, "documents"),
                          outputs=("n_tokens", "ids_sha256", "decoded_sha256", "covered_bytes"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages and list the records as read back from the archives."""
+    return read_archives(archive_pages(_table(spark, data_dir, "pages")), with_payload=False)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its language, learned from two thirds of the documents and judged for all."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = learn_languages(docs.where(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner products."""
+    data = _table(spark, data_dir, "embeddings")
+    return top_inner_products(data.where("vec_id % 50 = 0"), data, k=5)
