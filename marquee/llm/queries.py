@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.credentials import secrets
 from marquee.llm.languages import identify_languages, learn_languages
+from marquee.llm.near_duplicates import near_duplicate_groups
 from marquee.llm.nearest import top_inner_products
 from marquee.llm.personal_data import personal_data
 from marquee.llm.pieces import encode_pieces
@@ -67,3 +68,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner products."""
     data = _table(spark, data_dir, "embeddings")
     return top_inner_products(data.where("vec_id % 50 = 0"), data, k=5)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the group of documents sharing at least 85% of its three-word shingles."""
+    groups = near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=3, share=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
