@@ -16,6 +16,8 @@ from marquee.llm.near_duplicates import near_duplicate_groups
 from marquee.llm.nearest import top_inner_products
 from marquee.llm.personal_data import personal_data
 from marquee.llm.pieces import encode_pieces
+from marquee.llm.phrases import benchmark_overlap
+from marquee.llm.repeated_lines import remove_repeated_lines
 from marquee.llm.repeated_passages import remove_repeated_passages
 from marquee.llm.web_archive import archive_pages, read_archives
 
@@ -74,3 +76,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the group of documents sharing at least 85% of its three-word shingles."""
     groups = near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=3, share=85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def documents_with_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its words stand in passages of benchmark items, and of which."""
+    found = benchmark_overlap(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its lines, how many nearly repeat an earlier line, and a digest of the rest."""
+    kept = remove_repeated_lines(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
