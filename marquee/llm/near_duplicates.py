@@ -8,9 +8,11 @@ Survivors are confirmed on their full shingle sets.
 
 Documents with equal shingle sets count as one from the start.  Within a band,
 documents are first compared with two centres only, which joins large groups
-of near copies in one go.  Afterwards every pair that shares a band and is not
-yet in the same group is compared, so no link between groups is lost and no
-group is expanded into all its pairs.
+of near copies in one go.  What links remain are between documents that share
+a band but no group yet.  Those are found by their rarest shingles: similar
+sets share one of the first few in order of rarity, while copies with many
+edits of their own have nothing but unique ones there.  So no link between
+groups is lost and no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import store, text_pieces
@@ -154,6 +156,35 @@ def _with_both(pairs: DataFrame, profiles: DataFrame, column: str) -> DataFrame:
     return pairs.select("a", "b", f"{column}_a", f"{column}_b")
 
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+            prints = np.frombuffer(packed.as_py(), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(prints), doc_id)), pa.array(np.full(len(prints), len(prints))), pa.array(prints)], ["doc_id", "size", "shingle"])
+
+
+def pairs_by_rare_shingles(sets: DataFrame, docs: DataFrame, share: int, of: int) -> DataFrame:
+    """Pairs ``a < b`` from different groups that may be similar, found by their rarest shingles.
+
+    ``docs`` has ``doc_id``, its group ``g`` and ``outside``; one document of
+    every pair is outside.  No similar pair is missed: its sets share a shingle
+    in their prefixes, and at the first such shingle enough can still follow.
+    """
+    rows = join_lookup(sets, docs.select("doc_id"), "doc_id", "left_semi").select("doc_id", "shingles") \
+        .mapInArrow(_unpack, "doc_id long, size long, shingle long")
+    counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("held_by"))
+    rarity = Window.partitionBy("doc_id").orderBy("held_by", "shingle")
+    prefixes = (rows.join(counts.hint("merge"), "shingle").withColumn("place", F.row_number().over(rarity))
+                .where(f"place <= size - ceil({share} * size / {of}) + 1 AND held_by > 1"))
+    prefixes = store(prefixes.join(docs.hint("merge"), "doc_id").select("shingle", "doc_id", "size", "place", "g", "outside"), "rare-shingles")
+    left = prefixes.where("outside").drop("outside").toDF("shingle", "x", "size_x", "place_x", "gx")
+    return (left.join(prefixes.hint("merge"), "shingle")
+            .where(f"g <> gx AND {of} * least(size, size_x) >= {share} * greatest(size, size_x) AND "
+                   f"{share + of} * (1 + least(size - place, size_x - place_x)) >= {share} * (size + size_x)")
+            .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, share: int = 80, of: int = 100, miss: float = MISS,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The near-duplicate group of every document: ``doc_id, n_shingles, component_id``.
@@ -184,22 +215,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, share: int =
 
     # First round: two centres for each band, its smallest id and one drawn by hash.
     centres = crowded.groupBy("bucket").agg(F.min("doc_id").alias("c1"), F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("c2"))
-    stars = (crowded.join(centres.hint("merge"), "bucket").select("doc_id", F.explode(F.array("c1", "c2")).alias("c")).where("doc_id <> c")
-             .select(F.least("doc_id", "c").alias("a"), F.greatest("doc_id", "c").alias("b")).distinct())
+    stars = store(crowded.join(centres.hint("merge"), "bucket").select("doc_id", F.explode(F.array("c1", "c2")).alias("c")).where("doc_id <> c")
+             .select(F.least("doc_id", "c").alias("a"), F.greatest("doc_id", "c").alias("b")).distinct(), "centre-pairs")
     links = confirmed(stars)
 
-    # Second round: pairs that share a band but no group yet.  One side is never in the band's largest group.
+    # Second round: documents that share a band but no group.  Of each pair, one is outside the band's largest group.
     groups = components(links).withColumnRenamed("node", "doc_id")
     placed = store(crowded.join(groups.hint("merge"), "doc_id", "left")
                    .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("g")), "placed")
     sizes = placed.groupBy("bucket", "g").agg(F.count(F.lit(1)).alias("n"))
     split = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "g")).alias("largest"), F.count(F.lit(1)).alias("groups"))
              .where("groups > 1").select("bucket", F.col("largest.g").alias("largest")))
-    mixed = store(placed.join(split.hint("merge"), "bucket"), "mixed-bands")
-    outside = mixed.where("g <> largest").select("bucket", F.col("doc_id").alias("x"), F.col("g").alias("gx"))
-    across = (outside.join(mixed.select("bucket", "doc_id", "g").hint("merge"), "bucket").where("g <> gx")
-              .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
-              .join(stars.hint("merge"), ["a", "b"], "left_anti"))
+    mixed = (placed.join(split.hint("merge"), "bucket").groupBy("doc_id", "g")
+             .agg(F.max(F.col("g") != F.col("largest")).alias("outside")))
+    across = pairs_by_rare_shingles(sets, store(mixed, "mixed-bands"), share, of).join(stars.hint("merge"), ["a", "b"], "left_anti")
     more = confirmed(across)
     final = components(links.union(more)).select(F.col("node").alias("first_id"), "component")
 
