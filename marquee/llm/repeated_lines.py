@@ -2,11 +2,12 @@
 
 An exact set-similarity join over the distinct words of each line.  Words are
 put in order of rarity; two similar lines must then share one of their first
-few words, at places and with lengths that leave room for enough others.  Only
-such pairs are verified.
+few words, at places and with lengths that leave room for enough others.  A
+64-bit parity of each line's words bounds how many words differ.  Only pairs
+that pass all of this are verified.
 
 Lines with equal word sets count as one from the start.  Lines are compared
-first with the earliest line under each of their rare words, which settles
+first with the earliest document's lines under each of their rare words, which settles
 large families of edited copies without pairing them all; only lines still
 standing are compared with every earlier line that passes the filters.
 
@@ -22,7 +23,7 @@ from marquee.llm.columns import free_name, store
 from marquee.operators.joins import join_lookup
 
 # Counters for word frequencies: rarity is exact up to words that share a counter.
-COUNTERS = 1 << 14
+COUNTERS = 1 << 16
 _WORDS = r"[\x20\x09-\x0D]+"
 
 
@@ -66,16 +67,27 @@ def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words:
     sized = (_lines(docs).select(F.struct("doc_id", "line_no").alias("at"), _ordered_words(F.col("line"), levels).alias("words"))
              .where(F.size("words") >= least_words))
     prefix = F.expr(f"slice(words, 1, cast(size(words) - ceil({share} * size(words) / {of}) + 1 AS int))")
-    lines = store(sized.select("at", F.size("words").alias("size"), F.xxhash64("words").alias("set_a"), F.hash("words").alias("set_b"),
-                               prefix.alias("prefix")), "line-prefixes")
+    parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
+    # Words are joined by 32 bits of theirs: a coincidence adds a candidate, which verification drops.
+    lines = store(sized.select("at.*", F.size("words").alias("size"), F.xxhash64("words").alias("set_a"), F.hash("words").alias("set_b"),
+                               parity.alias("parity"), F.transform(prefix, lambda w: F.hash(w)).alias("prefix")), "line-prefixes")
     sets = ["set_a", "set_b", "size"]
-    first = store(lines.groupBy(*sets).agg(F.min("at").alias("first")), "line-sets")
-    copies = join_lookup(lines.select("at", *sets), first, sets).where("at <> first").select("at")
-    singles = join_lookup(lines, first.select(F.col("first").alias("at")), "at", "left_semi")
+    at = F.struct("doc_id", "line_no").alias("at")
+    first = store(lines.groupBy(*sets).agg(F.min(at).alias("first")), "line-sets")
+    copies = join_lookup(lines.select(at, *sets), first, sets).where("at <> first").select("at")
+    singles = join_lookup(lines, first.select("first.*"), ["doc_id", "line_no"], "left_semi")
 
-    rare = singles.select("at", "size", F.posexplode("prefix").alias("place", "word"))
-    shared = rare.groupBy("word").agg(F.min("at").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    rare = singles.select("doc_id", "line_no", "size", "parity", F.posexplode("prefix").alias("place", "word"))
+    shared = rare.groupBy("word").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     rare = store(rare.join(shared.hint("merge"), "word"), "rare-words")
+    later = rare.select("word", at.alias("x"), *(F.col(c).alias(f"{c}_x") for c in ("size", "parity", "place")))
+    may_match = (f"at < x AND {of} * least(size, size_x) >= {share} * greatest(size, size_x) AND "
+                 f"{share + of} * least(size - place, size_x - place_x) >= {share} * (size + size_x) AND "
+                 f"{share + of} * bit_count(parity ^ parity_x) <= {of - share} * (size + size_x)")
+
+    def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        earlier = earlier.select("word", at, "size", "parity", "place")
+        return later.join(earlier.hint("merge"), "word").where(may_match).select("x", F.col("at").alias("y"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The later lines of those pairs ``x, y`` that are similar."""
@@ -89,12 +101,9 @@ def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words:
         both = F.size(F.array_intersect("wx", "wy"))
         return store(pairs.where(of * both >= share * (F.size("wx") + F.size("wy") - both)).select(F.col("x").alias("at")).distinct(), "similar-lines")
 
-    early = verified(rare.where("at <> head").select(F.col("at").alias("x"), F.col("head").alias("y")))
-    standing = join_lookup(rare, early, "at", "left_anti").select(F.col("at").alias("x"), F.col("size").alias("size_x"), F.col("place").alias("place_x"), "word")
-    late = verified(standing.join(rare.drop("head").hint("merge"), "word")
-                    .where(f"at < x AND {of} * least(size, size_x) >= {share} * greatest(size, size_x) AND "
-                           f"{share + of} * least(size - place, size_x - place_x) >= {share} * (size + size_x)")
-                    .select("x", F.col("at").alias("y")))
+    early = verified(candidates(later, rare.where("doc_id = head")))
+    standing = join_lookup(later, early.withColumnRenamed("at", "x"), "x", "left_anti")
+    late = verified(candidates(standing, rare))
     # A copy of a listed line has the same earlier match.
     return copies.union(early).union(late).select("at.doc_id", "at.line_no")
 
