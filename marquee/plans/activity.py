@@ -122,6 +122,20 @@ FROM ratings GROUP BY user_id
 """
 
 
+def rating_counts_by_user_and_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each user rated each movie, a row per pair.
+
+    Holds what ``movies_rated_by_user`` does without a list that grows with
+    the heaviest account.
+    """
+    return count_by_key(tables.ratings(spark, data_dir), ["user_id", "movie_id"], "n_ratings")
+
+
+RATING_COUNTS_BY_USER_AND_MOVIE_SQL = """
+SELECT user_id, movie_id, count(*) AS n_ratings FROM ratings GROUP BY user_id, movie_id
+"""
+
+
 def user_mean_ratings(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     """Mean rating of users with more than n non-null ratings."""
     stats = sum_count_mean(tables.ratings(spark, data_dir), ["user_id"], "rating")

@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoints go once nothing in the session refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (running counts, seen rows) lives in RocksDB: off-heap,
     # spilling to local disk, with changelog checkpoints to the shared folder.
     "spark.sql.streaming.stateStore.providerClass":

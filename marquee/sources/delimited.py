@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from marquee.functions.parsing import DECIMAL, DIGITS, split_fields, strip_one_cr, tokenize
 from marquee.operators.filters import keep_where
-from marquee.sources.delivered import Loaded, ROUTES, base_name, scan_lines
+from marquee.sources.delivered import MAX_EPOCH_SECONDS, Loaded, ROUTES, base_name, scan_lines
 
 _INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
 _FRACTIONAL = (T.DoubleType, T.FloatType, T.DecimalType)
@@ -39,7 +39,7 @@ def _parse(raw: Column, dt: T.DataType) -> tuple[Column, Column]:
         return raw.try_cast(dt), F.coalesce(raw.rlike(DECIMAL), F.lit(False))
     if isinstance(dt, T.TimestampType):
         seconds = raw.try_cast("bigint")
-        ok = F.coalesce(raw.rlike(DIGITS), F.lit(False)) & seconds.isNotNull()
+        ok = F.coalesce(raw.rlike(DIGITS) & (seconds <= MAX_EPOCH_SECONDS), F.lit(False))
         return F.timestamp_seconds(F.when(ok, seconds)), ok
     if isinstance(dt, T.BooleanType):
         value = raw.try_cast(dt)

@@ -56,6 +56,20 @@ def test_text_files_read_back_as_numbered_lines(spark, tmp_path):
     assert rel.exceptAll(lines).count() == 0 and lines.exceptAll(rel).count() == 0
 
 
+def test_line_numbers_survive_a_change_of_cores(spark, tmp_path):
+    count = 1_200_000
+    (tmp_path / "ratings.dat").write_text("".join(f"{k:09d}\n" for k in range(1, count + 1)))
+    key = "spark.sql.leafNodeDefaultParallelism"
+    spark.conf.set(key, "2")
+    try:
+        lines = scan_lines(spark, str(tmp_path))
+        spark.conf.set(key, "8")
+        assert lines.count() == count
+        assert lines.where("line_no <> CAST(line AS bigint)").count() == 0
+    finally:
+        spark.conf.unset(key)
+
+
 def write_files(root, files):
     for name, text in files.items():
         target = root / name
@@ -78,6 +92,19 @@ def test_delimited_ingest_modes(spark, tmp_path):
     assert [(r.line_no, r.reason) for r in loaded.rejects.collect()] == [(3, "bad_value")]
 
 
+def test_a_time_beyond_timestamps_rejects_its_line_only(spark, tmp_path):
+    from pyspark.sql import types as T
+    from marquee.sources.delimited import ingest_delimited
+    paths = write_files(tmp_path, {"r/ratings.dat": "1::2::3::978300760\n1::2::3::99999999999999\n"})
+    schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("movie_id", T.LongType()),
+                           T.StructField("rating", T.DoubleType()), T.StructField("rated_at", T.TimestampType())])
+    with pytest.raises(ValueError):
+        ingest_delimited(spark, paths, schema)
+    assert ingest_delimited(spark, paths, schema, on_error="drop").count() == 1
+    loaded = ingest_delimited(spark, paths, schema, on_error="quarantine")
+    assert loaded.rows.count() == 1 and [r.line_no for r in loaded.rejects.collect()] == [2]
+
+
 def test_tokenized_ingest_shifts_fields_left(spark, tmp_path):
     from pyspark.sql import types as T
     from marquee.sources.delimited import ingest_tokenized
