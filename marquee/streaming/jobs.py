@@ -5,16 +5,15 @@ defaults to processing everything available and stopping, which is how a
 scheduled run catches up; pass ``{"processingTime": "1 minute"}`` to run
 continuously.  ``checkpoint`` must be a durable shared folder, one per job.
 
-By default all files that have arrived form one micro-batch.  Jobs with a
-watermark assume files arrive in event-time order; ``max_files`` splits an
-arrival into several batches only when its files do not overlap in time
-(otherwise rows of a later batch could fall behind the watermark).
+By default all files that have arrived form one micro-batch; ``max_files``
+splits a large arrival into several.  No job depends on the order of arrival.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee import schemas
 from marquee.functions.text import format_decimal
@@ -96,55 +95,58 @@ def start_daily_movie_counts(spark: SparkSession, landing: str, out: str, checkp
     """Daily rating counts per movie, not counting rows that arrive too late.
 
     A row is late when ``ingested_at`` is more than ``lateness_hours`` after
-    ``rated_at``; late rows and rows without ``rated_at`` are not counted, and
-    the number of late rows per batch is reported as the observed metric
-    ``late_rows``.  The watermark on ``rated_at`` lets the state of days that
-    can no longer change be dropped.
+    ``rated_at``; late rows and rows without ``rated_at`` are not counted.
+    Every micro-batch writes its own counts, and how many of its rows were
+    late, to its own folder, which a replay replaces.  No row is judged by
+    the times of other rows, so one dated in the future harms no other.
     """
-    ratings = read_arriving(spark, landing, schemas.RATINGS, max_files)
-    limit = F.lit(lateness_hours * 3_600_000_000)
-    late = (F.unix_micros("ingested_at") - F.unix_micros("rated_at")) > limit
-    observed = ratings.observe("lateness", F.sum(F.when(late, 1).otherwise(0)).alias("late_rows"))
-    on_time = observed.where(F.col("rated_at").isNotNull() & ~late)
-    days = (on_time.withWatermark("rated_at", f"{lateness_hours} hours")
-            .groupBy("movie_id", F.window("rated_at", "1 day").alias("w"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select("movie_id", utc_date("w.start").alias("day"), "n"))
-    writer = (days.writeStream.outputMode("update").foreachBatch(changelog_writer(out))
+    late = F.unix_micros("ingested_at") - F.unix_micros("rated_at") > lateness_hours * 3_600_000_000
+    write_rows = changelog_writer(out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.where(F.col("rated_at").isNotNull()).select(
+            late.alias("late"), F.when(~late, F.col("movie_id")).alias("movie_id"), F.when(~late, utc_date("rated_at")).alias("day"))
+        write_rows(dated.groupBy("late", "movie_id", "day").agg(F.count(F.lit(1)).alias("n")), batch_id)
+
+    writer = (read_arriving(spark, landing, schemas.RATINGS, max_files).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
 
-def late_rows_seen(query) -> int:
-    """Late rows counted over the batches this run of ``query`` processed."""
-    total = 0
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get("lateness") if progress.observedMetrics else None
-        if metrics is not None and metrics["late_rows"] is not None:
-            total += metrics["late_rows"]
-    return total
+def late_rows_seen(spark: SparkSession, out: str) -> int:
+    """Late rows left out of the daily counts so far, over all runs."""
+    return spark.read.parquet(out).where("late").agg(F.sum("n")).first()[0] or 0
 
 
 def daily_movie_counts(spark: SparkSession, out: str) -> DataFrame:
-    return current_rows(spark, out, ["movie_id", "day"])
+    """``movie_id, day, n`` over all batches so far."""
+    return spark.read.parquet(out).where("NOT late").groupBy("movie_id", "day").agg(F.sum("n").alias("n"))
 
 
 # -- Deduplication of re-delivered rows ------------------------------------------------------
 
 def start_dedup_ratings(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                        delay: str = "1 hour", trigger: dict | None = None,
-                        max_files: int | None = None):
+                        trigger: dict | None = None, max_files: int | None = None):
     """Pass each distinct ratings row once, dropping exact re-deliveries.
 
-    An exact repeat has the same ``ingested_at`` as its first copy, so the
-    seen-row state of a key can be dropped once the watermark on
-    ``ingested_at`` has passed it.  Output goes through the file sink, which
-    commits each batch exactly once.
+    Rows are stored by batch and by the UTC day of ``ingested_at``.  An exact
+    repeat has the same ``ingested_at``, so each batch is compared with the
+    stored rows of its own days only, however late or out of order it comes.
+    A replayed batch leaves out, and then replaces, what it wrote before.
     """
-    ratings = read_arriving(spark, landing, schemas.RATINGS, max_files)
-    unique = (ratings.withWatermark("ingested_at", delay).dropDuplicates(RATING_COLUMNS))
-    writer = (unique.writeStream.outputMode("append").format("parquet")
-              .option("path", table).option("checkpointLocation", checkpoint))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select(*RATING_COLUMNS).distinct().withColumn("ingested_day", utc_date("ingested_at"))
+        if batch_id > 0:
+            stored = (batch.sparkSession.read.schema(T.StructType([*new.schema, T.StructField("batch_id", T.LongType())])).parquet(table)
+                      .where(F.col("batch_id") != batch_id))
+            days = [r[0] for r in new.select("ingested_day").distinct().collect()]
+            seen = stored.where(F.col("ingested_day").isin(days)).drop("batch_id").alias("seen")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in new.columns]
+            new = new.alias("new").join(seen, same, "left_anti")
+        new.write.mode("overwrite").partitionBy("ingested_day").parquet(f"{table}/batch_id={batch_id}")
+
+    writer = (read_arriving(spark, landing, schemas.RATINGS, max_files).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
 

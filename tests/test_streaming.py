@@ -52,6 +52,27 @@ def test_dedup_passes_each_distinct_row_once(spark, tmp_path):
     assert spark.read.parquet(table).count() == 3
 
 
+def test_dedup_keeps_new_rows_out_of_order(spark, tmp_path):
+    landing, table, ck = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "ck")
+    start = lambda: jobs.start_dedup_ratings(spark, landing, table, ck)
+    first, old = (1, 1, 4.0, ts(8), ts(8)), (2, 1, 3.0, None, ts(0))
+    for name, rows in (("w0", [first]), ("w1", [old]), ("w2", [first, old, (3, 1, 2.0, ts(-30), ts(-30))])):
+        land(spark, landing, name, rows, schemas.RATINGS)
+        run(start)
+    assert sorted(r.user_id for r in spark.read.parquet(table).collect()) == [1, 2, 3]
+
+
+def test_daily_counts_survive_a_future_date(spark, tmp_path):
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    start = lambda: jobs.start_daily_movie_counts(spark, landing, out, ck)
+    land(spark, landing, "w0", [(1, 7, 4.0, ts(720), ts(0))], schemas.RATINGS)
+    run(start)
+    land(spark, landing, "w1", [(2, 7, 4.0, ts(1), ts(1)), (3, 7, 4.0, ts(2), ts(2))], schemas.RATINGS)
+    run(start)
+    got = sorted((str(r.day), r.n) for r in jobs.daily_movie_counts(spark, out).collect())
+    assert got == [("2021-03-01", 2), ("2021-03-31", 1)]
+
+
 def test_current_profiles_ignore_older_rows_arriving_late(spark, tmp_path):
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     start = lambda: jobs.start_current_profiles(spark, landing, out, ck)
@@ -70,13 +91,13 @@ def test_daily_counts_drop_rows_over_a_day_late(spark, tmp_path):
     start = lambda: jobs.start_daily_movie_counts(spark, landing, out, ck)
     land(spark, landing, "w0", [(1, 7, 4.0, ts(0), ts(1)), (2, 7, 4.0, ts(1), ts(2))],
          schemas.RATINGS)
-    first = run(start)
+    run(start)
     land(spark, landing, "w1", [(3, 7, 4.0, ts(0), ts(30)), (4, 7, 4.0, ts(26), ts(27)),
                                 (5, 7, 4.0, None, ts(28))], schemas.RATINGS)
-    second = run(start)
+    run(start)
     got = sorted((r.movie_id, str(r.day), r.n) for r in jobs.daily_movie_counts(spark, out).collect())
     assert got == [(7, "2021-03-01", 2), (7, "2021-03-02", 1)]
-    assert jobs.late_rows_seen(first) + jobs.late_rows_seen(second) == 1
+    assert jobs.late_rows_seen(spark, out) == 1
 
 
 def test_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
