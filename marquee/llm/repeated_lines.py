@@ -7,7 +7,7 @@ few words, at places and with lengths that leave room for enough others.  A
 that pass all of this are verified.
 
 Lines with equal word sets count as one from the start.  Lines are compared
-first with the earliest document's lines under each of their rare words, which settles
+first with the earliest line under a few of their rare words, which settles
 large families of edited copies without pairing them all; only lines still
 standing are compared with every earlier line that passes the filters.
 
@@ -24,15 +24,23 @@ from marquee.operators.joins import join_lookup
 
 # Counters for word frequencies: rarity is exact up to words that share a counter.
 COUNTERS = 1 << 16
-_WORDS = r"[\x20\x09-\x0D]+"
+# Each line meets the earliest line under this many of its rare words, drawn by hash, before all others.
+HEAD_WORDS = 4
 
 
 def _slot(hashed: Column) -> Column:
     return F.pmod(hashed, F.lit(COUNTERS)).cast("int")
 
 
+def _spaced(text: Column, blanks: str = "\t\x0b\x0c\r") -> Column:
+    """``text`` with each of ``blanks`` as a plain space, so that words split without a pattern."""
+    for blank in blanks:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return text
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return docs.select("doc_id", F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "line"))
 
 
 def word_counts(docs: DataFrame) -> Column:
@@ -40,17 +48,24 @@ def word_counts(docs: DataFrame) -> Column:
 
     The driver receives ``COUNTERS`` numbers, however large the corpus.
     """
-    counted = (docs.select(F.explode(F.split("text", _WORDS)).alias("w")).groupBy(_slot(F.xxhash64("w")).alias("slot"))
-               .agg(F.count(F.lit(1)).alias("n")))
+    words = docs.select(F.explode(F.split(_spaced(F.col("text"), "\t\n\x0b\x0c\r"), " ")).alias("w")).where("w <> ''")
+    counted = words.groupBy(_slot(F.xxhash64("w")).alias("slot")).agg(F.count(F.lit(1)).alias("n"))
     # A logarithmic scale is enough to order by and leaves room for the word's own bits.
     found = dict(counted.select("slot", F.floor(F.log2(F.col("n") + 1) * 8)).collect())
     return F.split(F.lit(",".join(str(found.get(slot, 0)) for slot in range(COUNTERS))), ",").cast("array<bigint>")
 
 
+def _words(line: Column) -> Column:
+    """The line's words as 64-bit hashes."""
+    return F.array_remove(F.transform(F.split(line, " "), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
+
+
 def _ordered_words(line: Column, levels: Column) -> Column:
     """The line's distinct words as numbers, rarest first: frequency level, then 54 bits of the word."""
-    hashes = F.transform(F.array_distinct(F.array_remove(F.split(line, _WORDS), "")), lambda w: F.xxhash64(w))
-    return F.sort_array(F.transform(hashes, lambda h: F.shiftleft(F.get(levels, _slot(h)), 54).bitwiseOR(F.shiftrightunsigned(h, 10))))
+    def rank(h: Column) -> Column:
+        level = F.coalesce(F.get(levels, _slot(h)), F.lit(0).cast("long"))
+        return F.shiftleft(level, 54).bitwiseOR(F.shiftrightunsigned(h, 10))
+    return F.sort_array(F.array_distinct(F.transform(_words(line), rank)))
 
 
 def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words: int = 5) -> DataFrame:
@@ -64,30 +79,32 @@ def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     levels = word_counts(docs)
-    sized = (_lines(docs).select(F.struct("doc_id", "line_no").alias("at"), _ordered_words(F.col("line"), levels).alias("words"))
-             .where(F.size("words") >= least_words))
+    sized = _lines(docs).select("doc_id", "line_no", _ordered_words(F.col("line"), levels).alias("words"))
     prefix = F.expr(f"slice(words, 1, cast(size(words) - ceil({share} * size(words) / {of}) + 1 AS int))")
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
     # Words are joined by 32 bits of theirs: a coincidence adds a candidate, which verification drops.
-    lines = store(sized.select("at.*", F.size("words").alias("size"), F.xxhash64("words").alias("set_a"), F.hash("words").alias("set_b"),
-                               parity.alias("parity"), F.transform(prefix, lambda w: F.hash(w)).alias("prefix")), "line-prefixes")
+    # Short lines go after the table is written: a filter before would order all words twice.
+    lines = store(sized.select("doc_id", "line_no", F.size("words").alias("size"), F.xxhash64("words").alias("set_a"), F.hash("words").alias("set_b"),
+                               parity.alias("parity"), F.transform(prefix, lambda w: F.hash(w)).alias("prefix")), "line-prefixes").where(F.col("size") >= least_words)
     sets = ["set_a", "set_b", "size"]
     at = F.struct("doc_id", "line_no").alias("at")
-    first = store(lines.groupBy(*sets).agg(F.min(at).alias("first")), "line-sets")
-    copies = join_lookup(lines.select(at, *sets), first, sets).where("at <> first").select("at")
-    singles = join_lookup(lines, first.select("first.*"), ["doc_id", "line_no"], "left_semi")
-
-    rare = singles.select("doc_id", "line_no", "size", "parity", F.posexplode("prefix").alias("place", "word"))
-    shared = rare.groupBy("word").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    rare = store(rare.join(shared.hint("merge"), "word"), "rare-words")
-    later = rare.select("word", at.alias("x"), *(F.col(c).alias(f"{c}_x") for c in ("size", "parity", "place")))
-    may_match = (f"at < x AND {of} * least(size, size_x) >= {share} * greatest(size, size_x) AND "
+    first = store(lines.groupBy(*sets).agg(F.min(F.struct("doc_id", "line_no", "parity", "prefix")).alias("first")).select(*sets, "first.*"), "line-sets")
+    copies = join_lookup(lines.select(at, *sets), first.select(*sets, at.alias("first")), sets).where("at <> first").select("at")
+
+    columns = ["word", "doc_id", "line_no", "size", "parity", "place"]
+    places = first.select(*columns[1:-1], F.slice(F.sort_array("prefix"), 1, HEAD_WORDS).alias("drawn"), F.posexplode("prefix").alias("place", "word"))
+    rare = places.select(*columns)
+    drawn = places.where("array_contains(drawn, word)").select(*columns)
+    may_match = (f"(doc_id < doc_id_x OR doc_id = doc_id_x AND line_no < line_no_x) AND {of} * least(size, size_x) >= {share} * greatest(size, size_x) AND "
                  f"{share + of} * least(size - place, size_x - place_x) >= {share} * (size + size_x) AND "
                  f"{share + of} * bit_count(parity ^ parity_x) <= {of - share} * (size + size_x)")
 
+    def as_later(rows: DataFrame) -> DataFrame:
+        return rows.select("word", *(F.col(c).alias(f"{c}_x") for c in columns[1:]))
+
     def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        earlier = earlier.select("word", at, "size", "parity", "place")
-        return later.join(earlier.hint("merge"), "word").where(may_match).select("x", F.col("at").alias("y"))
+        x = F.struct(F.col("doc_id_x").alias("doc_id"), F.col("line_no_x").alias("line_no")).alias("x")
+        return later.join(earlier.hint("merge"), "word").where(may_match).select(x, at.alias("y"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The later lines of those pairs ``x, y`` that are similar."""
@@ -95,14 +112,16 @@ def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words:
         ends = store(pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct(), "paired-lines")
         ends = ends.select(F.col("at.doc_id").alias("doc_id"), F.col("at.line_no").alias("line_no"))
         texts = join_lookup(_lines(docs), ends, ["doc_id", "line_no"], "left_semi")
-        words = store(texts.select(F.struct("doc_id", "line_no").alias("at"), _ordered_words(F.col("line"), levels).alias("words")), "paired-words")
+        words = store(texts.select(F.struct("doc_id", "line_no").alias("at"), F.array_distinct(_words(F.col("line"))).alias("words")), "paired-words")
         for end in ("x", "y"):
             pairs = pairs.join(words.select(F.col("at").alias(end), F.col("words").alias(f"w{end}")).hint("merge"), end)
         both = F.size(F.array_intersect("wx", "wy"))
         return store(pairs.where(of * both >= share * (F.size("wx") + F.size("wy") - both)).select(F.col("x").alias("at")).distinct(), "similar-lines")
 
-    early = verified(candidates(later, rare.where("doc_id = head")))
-    standing = join_lookup(later, early.withColumnRenamed("at", "x"), "x", "left_anti")
+    heads = drawn.groupBy("word").agg(F.min(F.struct(*columns[1:])).alias("head")).select("word", "head.*")
+    early = verified(candidates(as_later(drawn), heads))
+    settled = early.select(F.col("at.doc_id").alias("doc_id"), F.col("at.line_no").alias("line_no"))
+    standing = as_later(join_lookup(rare, settled, ["doc_id", "line_no"], "left_anti"))
     late = verified(candidates(standing, rare))
     # A copy of a listed line has the same earlier match.
     return copies.union(early).union(late).select("at.doc_id", "at.line_no")
