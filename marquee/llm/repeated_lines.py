@@ -92,22 +92,21 @@ def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words:
     copies = join_lookup(lines.select(at, *sets), first.select(*sets, at.alias("first")), sets).where("at <> first").select("at")
 
     columns = ["word", "doc_id", "line_no", "size", "parity", "place"]
-    places = first.select(*columns[1:-1], F.slice(F.sort_array("prefix"), 1, HEAD_WORDS).alias("drawn"), F.posexplode("prefix").alias("place", "word"))
-    rare = places.select(*columns)
-    drawn = places.where("array_contains(drawn, word)").select(*columns)
-    may_match = (f"(doc_id < doc_id_x OR doc_id = doc_id_x AND line_no < line_no_x) AND {of} * least(size, size_x) >= {share} * greatest(size, size_x) AND "
-                 f"{share + of} * bit_count(parity ^ parity_x) <= {of - share} * (size + size_x)")
+    places = F.posexplode("prefix").alias("place", "word")
+    drawn = first.select(*columns[1:-1], F.slice(F.sort_array("prefix"), 1, HEAD_WORDS).alias("drawn"), places).where("array_contains(drawn, word)").select(*columns)
+    # A settled line has its size negated: it fits no length as the later line, and still serves as the earlier one.
+    may_match = (f"(doc_id_y < doc_id_x OR doc_id_y = doc_id_x AND line_no_y < line_no_x) AND {of} * least(abs(size_y), size_x) >= {share} * greatest(abs(size_y), size_x) AND "
+                 f"{share + of} * bit_count(parity_y ^ parity_x) <= {of - share} * (abs(size_y) + size_x)")
     # At the first shared word enough others must be left.
-    enough_left = f"{share + of} * least(size - place, size_x - place_x) >= {share} * (size + size_x)"
+    enough_left = f"{share + of} * least(abs(size_y) - place_y, size_x - place_x) >= {share} * (abs(size_y) + size_x)"
     # Words shared outside both prefixes all follow the prefix that ends first, so the prefixes must share the rest.
-    least_shared = f"ceil({share} * (size + size_x) / {share + of}) - ceil({share} * greatest(size, size_x) / {of}) + 1"
-
-    def as_later(rows: DataFrame) -> DataFrame:
-        return rows.select("word", *(F.col(c).alias(f"{c}_x") for c in columns[1:]))
+    least_shared = f"ceil({share} * (abs(size_y) + size_x) / {share + of}) - ceil({share} * greatest(abs(size_y), size_x) / {of}) + 1"
 
     def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        x = F.struct(F.col("doc_id_x").alias("doc_id"), F.col("line_no_x").alias("line_no")).alias("x")
-        return later.join(earlier.hint("merge"), "word").where(may_match).select(x, at.alias("y"), F.expr(enough_left).alias("enough"), F.expr(least_shared).alias("least"))
+        """Pairs that may be similar.  Both sides are read alike, so a table joined to itself is shuffled once."""
+        sides = [rows.select("word", *(F.col(c).alias(f"{c}_{end}") for c in columns[1:])) for end, rows in (("x", later), ("y", earlier))]
+        ends = [F.struct(F.col(f"doc_id_{end}").alias("doc_id"), F.col(f"line_no_{end}").alias("line_no")).alias(end) for end in "xy"]
+        return sides[0].join(sides[1].hint("merge"), "word").where(may_match).select(*ends, F.expr(enough_left).alias("enough"), F.expr(least_shared).alias("least"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The later lines of those pairs ``x, y`` that are similar."""
@@ -122,10 +121,11 @@ def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words:
         return store(pairs.where(of * both >= share * (F.size("wx") + F.size("wy") - both)).select(F.col("x").alias("at")).distinct(), "similar-lines")
 
     heads = drawn.groupBy("word").agg(F.min(F.struct(*columns[1:])).alias("head")).select("word", "head.*")
-    early = verified(candidates(as_later(drawn), heads).where("enough").select("x", "y"))
-    settled = early.select(F.col("at.doc_id").alias("doc_id"), F.col("at.line_no").alias("line_no"))
-    standing = as_later(join_lookup(rare, settled, ["doc_id", "line_no"], "left_anti"))
-    pairs = candidates(standing, rare).groupBy("x", "y").agg(F.count(F.lit(1)).alias("shared"), F.max("enough").alias("enough"), F.max("least").alias("least"))
+    early = verified(candidates(drawn, heads).where("enough").select("x", "y"))
+    settled = early.select(F.col("at.doc_id").alias("doc_id"), F.col("at.line_no").alias("line_no"), F.lit(-1).alias("sign"))
+    marked = join_lookup(first, settled, ["doc_id", "line_no"], "left").withColumn("size", F.col("size") * F.coalesce("sign", F.lit(1)))
+    rare = marked.select(*columns[1:-1], places).select(*columns)
+    pairs = candidates(rare, rare).groupBy("x", "y").agg(F.count(F.lit(1)).alias("shared"), F.max("enough").alias("enough"), F.max("least").alias("least"))
     late = verified(pairs.where("enough AND shared >= least").select("x", "y"))
     # A copy of a listed line has the same earlier match.
     return copies.union(early).union(late).select("at.doc_id", "at.line_no")
