@@ -2,8 +2,7 @@
 
 A bounded top-k is a ``TakeOrderedAndProject``: every task keeps only its
 own best k rows, so at most k rows per task reach the final merge.  Ranks
-with ties use a window whose per-partition pre-filter (``WindowGroupLimit``)
-trims rows before the shuffle.  Numbering a whole, unbounded result in order
+with ties are found from the number of rows per score.  Numbering a whole, unbounded result in order
 is done without a single-task sort: rows are range-partitioned, sorted inside
 each partition, and each partition's offset comes from a table with one row
 per partition.
@@ -11,9 +10,13 @@ per partition.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import fits_broadcast
 from marquee.session import shared_dir
 
 
@@ -31,12 +34,24 @@ def top_k_with_ties(df: DataFrame, score: str, k: int, rank: str = "rank",
 
     rank = 1 + number of rows (in the same partition group) with a strictly
     greater score, so a tie group crossing the cut is kept whole.
+
+    Only distinct scores are ranked, from how many rows have each; the rows
+    then look up the rank of their score, so a large tie group stays spread
+    over many tasks.  ``df`` is stored once, since it is read for both.
     """
-    w = Window.orderBy(F.desc(score))
-    if partition_by:
-        w = Window.partitionBy(*partition_by).orderBy(F.desc(score))
-    return (df.withColumn(rank, F.rank().over(w).cast("bigint"))
-            .where(F.col(rank) <= F.lit(k)))
+    groups = partition_by or []
+    shared_dir(df.sparkSession)
+    rows = df.checkpoint()
+    sizes = rows.groupBy(*groups, score).agg(F.count(F.lit(1)).alias("_size"))
+    if not groups:
+        # Each score has a row at least, so later scores rank below k.
+        sizes = sizes.orderBy(F.desc(score)).limit(k)
+    above = Window.partitionBy(*groups).orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
+    kept = sizes.select(*(F.col(c).alias(f"_{c}") for c in [*groups, score]),
+                        (F.coalesce(F.sum("_size").over(above), F.lit(0)) + 1).cast("bigint").alias(rank)).where(F.col(rank) <= k)
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*groups, score]))
+    kept = F.broadcast(kept) if fits_broadcast(kept) else kept.hint("merge")
+    return rows.join(kept, same).select(*df.columns, rank)
 
 
 def bottom_k_descending(df: DataFrame, score: str, k: int, tiebreak: str,
@@ -71,9 +86,3 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     numbered = tagged.join(F.broadcast(offsets), "_part")
     return numbered.select(*df.columns,
                            (F.col("_offset") + F.col("_local") + 1).cast("bigint").alias(name))
-
-
-def sort_by_text_key(df: DataFrame, key: str, suffix: str = "", name: str = "position") -> DataFrame:
-    """Number rows by the key as decimal text plus a suffix (``10`` before ``2``)."""
-    from marquee.functions.text import text_key
-    return number_rows(df, [text_key(key, suffix)], name)

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.ranking import top_k
-
 
 def approx_distinct_by_key(df: DataFrame, key: str, value: str, name: str = "est",
                            rsd: float = 0.02) -> DataFrame:
@@ -33,13 +31,14 @@ def approx_median_by_key(df: DataFrame, key: str, value: str, name: str = "media
                  F.count(value).alias(count_name)))
 
 
-def heaviest_keys(df: DataFrame, key: str, k: int, name: str = "est_count") -> DataFrame:
-    """The ``k`` keys with the most rows and their counts.
+def heaviest_keys(df: DataFrame, key: str, k: int, name: str = "est_count",
+                  tracked: int = 10_000) -> DataFrame:
+    """The ``k`` keys with the most rows and their estimated counts.
 
-    Counts are merged per key from per-task partial counts (a hash aggregate
-    that spills when it outgrows memory), and only the best ``k`` per task
-    reach the final merge.  The counts are exact, which meets any
-    overestimate bound.
+    Each task keeps a frequent-items sketch of at most ``tracked`` keys, and
+    sketches merge, so memory does not grow with the number of keys.  With N
+    rows, a count is never too low and too high by at most about
+    3.5 * N / ``tracked``.  Rows without a key are not counted.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    return top_k(counts, [F.col(name).desc(), F.col(key).asc()], k)
+    top = df.agg(F.expr(f"approx_top_k(`{key}`, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).toDF(key, name)
