@@ -32,8 +32,3 @@ def whole_number_text(value: str | Column) -> Column:
     c = _col(value)
     whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
     return F.when(whole, c.cast("bigint").cast("string")).otherwise(c.cast("string"))
-
-
-def compose_line(template: str, *cols: str | Column) -> Column:
-    """One text line per row from a printf-style template and columns."""
-    return F.format_string(template, *[_col(c) for c in cols])

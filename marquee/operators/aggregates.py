@@ -38,13 +38,6 @@ def sum_count_mean(df: DataFrame, keys: list[str], value: str,
             .withColumn(mean_name, F.col(sum_name) / F.col(count_name)))
 
 
-def count_with_attributes(df: DataFrame, keys: list[str], attrs: list[str],
-                          name: str = "n") -> DataFrame:
-    """Rows per key, carrying attribute columns that the key determines."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name),
-                                 *[F.any_value(a, True).alias(a) for a in attrs])
-
-
 def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct combinations of the columns over the whole table."""
     return df.select(*cols).distinct()
@@ -110,8 +103,3 @@ def latest_by_key(df: DataFrame, keys: list[str], order_by: list[Column] | Colum
                       *[F.col(c).alias(f"_v{i}") for i, c in enumerate(others)])
     best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*keys, *[F.col("_best")[f"_v{i}"].alias(c) for i, c in enumerate(others)])
-
-
-def nulls_first_key(col: str) -> list[Column]:
-    """Ordering terms that rank nulls below every value."""
-    return [F.col(col).isNotNull(), F.col(col)]

@@ -30,11 +30,6 @@ def keep_where(df: DataFrame, cond: Column, columns: list[Column | str]) -> Data
     return df.select(kept).select("_kept.*")
 
 
-def drop_blank_lines(df: DataFrame, col: str = "value") -> DataFrame:
-    """Drop zero-length lines; whitespace-only lines stay."""
-    return df.where(F.length(F.col(col)) > 0)
-
-
 def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
     """Exact, case-sensitive equality; nulls never match."""
     return df.where(F.col(col) == F.lit(value))

@@ -104,16 +104,6 @@ def join_broadcast_lookup(fact: DataFrame, dim: DataFrame, on: list[str] | str)
     return join_lookup(fact, dim, on, "left")
 
 
-def join_shuffle_inner(fact: DataFrame, dim: DataFrame, on: list[str] | str) -> DataFrame:
-    """Inner equi-join with both sides shuffled on the key (sort-merge).
-
-    For dimensions too large to broadcast; adaptive execution splits a
-    skewed fact partition across several tasks.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    return fact.join(dim.hint("merge"), keys, "inner")
-
-
 def join_semi(fact: DataFrame, dim: DataFrame, on: list[str] | str) -> DataFrame:
     """Keep fact rows whose key occurs in the dimension; adds no columns and
     never duplicates a fact row, however often the key repeats there."""
