@@ -8,7 +8,6 @@ no query below the one can gain from any vector below the other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
