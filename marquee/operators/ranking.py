@@ -43,8 +43,11 @@ def top_k_with_ties(df: DataFrame, score: str, k: int, rank: str = "rank",
     shared_dir(df.sparkSession)
     rows = df.checkpoint()
     sizes = rows.groupBy(*groups, score).agg(F.count(F.lit(1)).alias("_size"))
-    if not groups:
-        # Each score has a row at least, so later scores rank below k.
+    # Each score has a row at least, so those after the k-th score rank below k.
+    if groups:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc(score)))
+        sizes = sizes.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")
+    else:
         sizes = sizes.orderBy(F.desc(score)).limit(k)
     above = Window.partitionBy(*groups).orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
     kept = sizes.select(*(F.col(c).alias(f"_{c}") for c in [*groups, score]),
