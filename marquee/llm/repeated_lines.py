@@ -68,14 +68,15 @@ def _ordered_words(line: Column, levels: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(_words(line), rank)))
 
 
-def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words: int = 1) -> DataFrame:
     """Lines that an earlier line makes redundant: ``doc_id, line_no``.
 
     Lines come in order of ``doc_id`` and place.  A line is listed if any
     earlier line, itself listed or not, shares ``share`` of ``of`` parts of
     their joint distinct words.  Lines with fewer than ``least_words`` distinct
-    words are never listed and list no others.  Null texts have no lines, and
-    rows without an id take no part.
+    words are never listed and list no others; by default these are only the
+    blank lines, which part paragraphs.  Null texts have no lines, and rows
+    without an id take no part.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     levels = word_counts(docs)
@@ -131,7 +132,7 @@ def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words:
     return copies.union(early).union(late).select("at.doc_id", "at.line_no")
 
 
-def remove_repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words: int = 5) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words: int = 1) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and how many: all columns and ``n_lines, n_removed``.
 
     See ``repeated_lines`` for which lines go.  Null texts stay null and have

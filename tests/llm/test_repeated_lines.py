@@ -37,7 +37,13 @@ def test_matches_brute_force(spark):
     rng.shuffle(rows)
     got = remove_repeated_lines(spark.createDataFrame([(*r, 7, 8) for r in rows], SCHEMA))
     assert got.columns == ["doc_id", "text", "gone", "n_lines", "n_lines_", "n_removed"]
-    assert {r.doc_id: r.text for r in got.collect()} == expected(rows, 80, 5)
+    assert {r.doc_id: r.text for r in got.collect()} == expected(rows, 80, 1)
+
+
+def test_short_lines_are_compared_too(spark):
+    rows = [(1, "All rights reserved.\n\na b c d\nMenu"), (2, "Menu\n\nreserved. All rights\na b c d e\nb c d"), (3, "Menu bar\na b c d f")]
+    got = remove_repeated_lines(spark.createDataFrame([(*r, 0, 0) for r in rows], SCHEMA))
+    assert {r.doc_id: r.text for r in got.collect()} == {1: rows[0][1], 2: "\nb c d", 3: "Menu bar"}
 
 
 def test_empty_table_and_missing_ids(spark):
