@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import free_name, store
-from marquee.llm.languages import UNKNOWN, identify_languages, learn_languages
+from marquee.llm.languages import identify_languages, learn_languages
 from marquee.llm.near_duplicates import near_duplicate_groups
 from marquee.llm.phrases import benchmark_overlap
 from marquee.llm.pieces import encode_pieces
@@ -31,9 +31,15 @@ def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language can be told; texts without letters go."""
-    found = identify_languages(docs, learn_languages(docs))
-    return _without(docs, found.where(F.col("lang_pred") == UNKNOWN).select("doc_id"), "without-language")
+    """Documents in which a language can be told; texts without letters go.
+
+    If no document is labelled, there is no language to tell them by, and every
+    text with a letter stays.
+    """
+    model = learn_languages(docs)
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return _without(docs, identify_languages(docs, model).where("spans = ''").select("doc_id"), "without-language")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,12 @@
 import corpus_pipeline
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "the cat sat", None), (2, "кошка", None), (3, "12 !", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_stages_take_effect(spark, tmp_path):
     text = " ".join(f"word{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60))
     other = " ".join(f"term{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60))
