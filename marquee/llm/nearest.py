@@ -9,6 +9,7 @@ no query below the one can gain from any vector below the other.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_id
 
     Integer vectors; places that stay empty have the greatest id.
     """
-    # Of equal vectors only the k + 1 smallest ids can be among the best.
+    # Of equal vectors only the k + 1 smallest ids can be among the best, each with k rows at most.
     data_order = np.argsort(data_ids, kind="stable")
     data, data_ids = data[data_order], data_ids[data_order]
     if data.shape[1]:
@@ -86,7 +87,10 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_id
         same = np.zeros(len(data), np.int64)
     grouped = np.argsort(same, kind="stable")
     begins = np.searchsorted(same[grouped], same[grouped])
-    keep = np.sort(grouped[np.arange(len(data)) - begins <= k])
+    fresh = np.r_[True, (np.diff(same[grouped]) != 0) | (np.diff(data_ids[grouped]) != 0)]
+    number = np.cumsum(fresh) - 1
+    repeat = np.arange(len(data)) - np.flatnonzero(fresh)[number]
+    keep = np.sort(grouped[(number - number[begins] <= k) & (repeat < k)])
     data, data_ids = data[keep], data_ids[keep]
 
     top = float(np.abs(queries).max(initial=0)) * float(np.abs(data).max(initial=0)) * max(1, data.shape[1])
@@ -118,7 +122,9 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5, scale: i
     must fit 64 bits).  A query never finds its own id; ties go to the smaller
     id.  Rows without an id, and vectors that are null or hold null, NaN or
     infinite components, take no part; vectors only meet others of their
-    length.  Repeated ids are candidates once for each row.
+    length.  Repeated ids are candidates once for each row.  A query id that
+    repeats with the same vector asks once; with different vectors it gets a
+    list of its own, ranked from 1, for each.
     """
     def whole(df: DataFrame) -> DataFrame:
         vectors = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
@@ -145,15 +151,20 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5, scale: i
         asks = table.column("asks").to_numpy()
         values = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table.column("v").chunks])
         vectors = np.floor(values * scale).astype(np.int64).reshape(len(ids), length)
+        # All rows of a query id are in the same block of queries.
+        prints = np.array([int.from_bytes(blake2b(v.tobytes(), digest_size=8).digest(), "little", signed=True) for v in vectors[asks]], np.int64)
+        once = np.unique(np.stack([ids[asks], prints], axis=1), axis=0, return_index=True)[1]
+        asking, asking_ids, prints = vectors[asks][once], ids[asks][once], prints[once]
         if asks.all() or not asks.any():
             scores = found = np.zeros((0, k), np.int64)
         else:
-            scores, found = search(vectors[asks], ids[asks], vectors[~asks], ids[~asks], k)
+            scores, found = search(asking, asking_ids, vectors[~asks], ids[~asks], k)
         filled = found != np.iinfo(np.int64).max
-        return pa.table({"query_id": np.repeat(ids[asks][:len(found)], filled.sum(axis=1)),
+        return pa.table({"query_id": np.repeat(asking_ids[:len(found)], filled.sum(axis=1)),
+                         "print": np.repeat(prints[:len(found)], filled.sum(axis=1)),
                          "vec_id": found[filled], "score": scores[filled]})
 
-    best = met.groupBy("q", "d", "length").applyInArrow(meet, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = met.groupBy("q", "d", "length").applyInArrow(meet, "query_id long, print long, vec_id long, score long")
+    order = Window.partitionBy("query_id", "print").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -41,6 +41,15 @@ def test_tree_search_prunes_and_stays_exact():
         assert [(-int(s), int(i)) for s, i in zip(scores[q], found[q])] == want
 
 
+def test_repeated_ids_hide_no_neighbours(spark):
+    rows = [(0, [1.0, 0.0])] * 8 + [(i, [1.0, 0.0]) for i in range(1, 8)] + [(50, [0.0, 1.0]), (50, [0.0, 2.0]), (51, [0.0, 1.0])]
+    df = spark.createDataFrame([(i, v, 0) for i, v in rows], SCHEMA)
+    got = sorted(tuple(r) for r in top_inner_products(df.where("vec_id = 0"), df.where("vec_id <> 50"), k=5).collect())
+    assert got == [(0, r, r, 256 ** 2) for r in range(1, 6)]
+    got = sorted(tuple(r) for r in top_inner_products(df.where("vec_id = 50"), df, k=1).collect())
+    assert got == [(50, 1, 51, 256 ** 2), (50, 1, 51, 2 * 256 ** 2)]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert top_inner_products(empty, empty).count() == 0
