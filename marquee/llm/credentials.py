@@ -33,6 +33,10 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}+")
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}+")
+# Names, paths and assignments join readable text to a secret by these.
+_PART = re.compile(r"[A-Za-z0-9+-]{20,}+")
+# Capitals after the first character beside small letters: not how words are written.
+_MIXED = re.compile(r"(?=.*[a-z]).+[A-Z]")
 # Hex digests by length (MD5, SHA-1, SHA-224, SHA-256, SHA-384, SHA-512), UUIDs, plain numbers and dates.
 _KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
                     r"|[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}|[0-9+/_=-]+)")
@@ -50,18 +54,27 @@ def _encoding(ranks: bytes):
 
 
 def looks_random(value: str, encoding) -> bool:
-    """Whether a string has letters and digits, is no known identifier, and tokenises badly."""
-    if _KNOWN.fullmatch(value) or not any(c.isdigit() for c in value):
+    """Whether a string has digits or mixed case, is no known identifier, and tokenises badly."""
+    if _KNOWN.fullmatch(value) or not (any(c.isdigit() for c in value) or _MIXED.match(value)):
         return False
     return len(value) < RANDOM_CHARS_PER_TOKEN * len(encoding.encode_ordinary(value))
 
 
+def _random_spans(text: str, encoding) -> Iterator[tuple[int, int]]:
+    """Unbroken strings that look random, or else those of their parts that do."""
+    for m in _STRING.finditer(text):
+        if looks_random(m[0], encoding):
+            yield m.span()
+        else:
+            yield from (p.span() for p in _PART.finditer(text, *m.span()) if p.span() != m.span() and looks_random(p[0], encoding))
+
+
 def find_secrets(text: str, encoding) -> list[tuple[int, int, str]]:
     """Spans as (start, kind number, end) in code points, in order of start and kind."""
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 12]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 18]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    found += [(m.start(), 3, m.end()) for m in _STRING.finditer(text) if looks_random(m[0], encoding)]
+    found += [(begin, 3, end) for begin, end in _random_spans(text, encoding)]
     return sorted(found)
 
 
@@ -72,7 +85,8 @@ def secrets(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_i
     Kinds are ``assign`` (a value of 12 or more characters assigned to a
     password, secret, token or key), ``access`` (cloud access key ids), ``hex``
     (16 or more hex digits) and ``random`` (other strings of 20 or more
-    characters that tokenise badly).  ``spans`` lists ``kind:start:end`` by
+    characters that tokenise badly, also as a part between ``=``, ``/`` and
+    ``_``).  ``spans`` lists ``kind:start:end`` by
     start, then kind, in code points; ``core_sha256`` is a digest of the first
     three kinds.  Null and empty texts have no spans; repeated rows are scanned
     each on their own; other columns are not read.
