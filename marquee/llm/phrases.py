@@ -57,7 +57,7 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def find_windows(postings: DataFrame, windows: DataFrame, slop: int = 0) -> DataFrame:
-    """Where windows occur: ``doc_id, item_id, start, pos`` (of the window's first word).
+    """Where windows occur: ``doc_id, item_id, start, pos, last`` (the first and last place of their words).
 
     ``windows`` has ``item_id, start, terms``, the terms as ids.
     """
@@ -75,10 +75,10 @@ def find_windows(postings: DataFrame, windows: DataFrame, slop: int = 0) -> Data
         seeds = rarest.select("item_id", F.col(f"{which}.j").alias(which), F.col(f"{which}.term_id").alias("term_id")).distinct()
         return join_lookup(postings, seeds, "term_id").select("doc_id", "item_id", (F.col("pos") - F.col(which)).alias("begin"), which)
 
-    near = shifted("second")
-    if slop:
-        near = near.withColumn("begin", F.explode(F.sequence(F.col("begin") - slop, F.col("begin") + slop)))
-    both = shifted("first").join(near, ["doc_id", "item_id", "begin"]).distinct()
+    def spread(seeds: DataFrame) -> DataFrame:
+        return seeds.withColumn("begin", F.explode(F.sequence(F.col("begin") - slop, F.col("begin") + slop))) if slop else seeds
+
+    both = spread(shifted("first")).join(spread(shifted("second")), ["doc_id", "item_id", "begin"]).distinct()
     places = rarest.select("item_id", "start", "terms", F.col("first.j").alias("first"), F.col("second.j").alias("second"))
     found = store(join_lookup(both, places, ["item_id", "first", "second"])
                   .select("doc_id", "item_id", "start", "terms", (F.col("begin") + F.col("start")).alias("at")), "candidate-places")
@@ -88,7 +88,8 @@ def find_windows(postings: DataFrame, windows: DataFrame, slop: int = 0) -> Data
     keys = ["doc_id", "pos", "term_id"]
     present = store(join_lookup(postings, store(wanted.select(*keys).distinct(), "wanted-postings"), keys, "left_semi"), "present-postings")
     return (wanted.join(present.distinct(), keys).groupBy("doc_id", "item_id", "start", "at", "length")
-            .agg(F.count_distinct("k").alias("n")).where("n = length").select("doc_id", "item_id", "start", F.col("at").alias("pos"), "length"))
+            .agg(F.count_distinct("k").alias("n"), F.min("pos").alias("pos"), F.max("pos").alias("last")).where("n = length")
+            .select("doc_id", "item_id", "start", "pos", "last"))
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
@@ -108,7 +109,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, slop:
                 .select("item_id", "start", F.col("t.term_id").alias("terms")))
     postings = build_index(docs, terms)
     found = store(find_windows(postings, numbered, slop), "found-windows")
-    hit = (found.select("doc_id", F.explode(F.sequence("pos", F.col("pos") + F.col("length") - 1)).alias("pos")).distinct()
+    hit = (found.select("doc_id", F.explode(F.sequence("pos", "last")).alias("pos")).distinct()
            .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_hit")))
     named = found.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     lengths = postings.where(F.col("term_id") == END_ID).select("doc_id", F.col("pos").cast("long").alias("n_words"))

@@ -46,5 +46,8 @@ def test_slop_and_empty_tables(spark):
     assert [r["items"] for r in benchmark_overlap(docs, items, 3).collect()] == [[], []]
     near = {r.doc_id: r["items"] for r in benchmark_overlap(docs, items, 3, slop=1).collect()}
     assert near == {1: ["1"], None: []}
+    swapped = spark.createDataFrame([(1, "x b a y", 0), (2, "x a b y", 0), (3, "b x x a", 0)], SCHEMA)
+    pair = spark.createDataFrame([(1, "a b", 0)], ITEMS)
+    assert {r.doc_id: r.n_hit for r in benchmark_overlap(swapped, pair, 2, slop=1).collect()} == {1: 2, 2: 2, 3: 0}
     assert benchmark_overlap(docs.limit(0), items).count() == 0
     assert benchmark_overlap(docs, items.limit(0)).count() == 2
