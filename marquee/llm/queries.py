@@ -19,6 +19,7 @@ from marquee.llm.pieces import encode_pieces
 from marquee.llm.phrases import benchmark_overlap
 from marquee.llm.repeated_lines import remove_repeated_lines
 from marquee.llm.repeated_passages import remove_repeated_passages
+from marquee.llm.source_terms import source_divergence
 from marquee.llm.web_archive import archive_pages, read_archives
 
 
@@ -89,3 +90,8 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Per document: its lines, how many nearly repeat an earlier line, and a digest of the rest."""
     kept = remove_repeated_lines(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def differences_between_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: how far it differs from each other source, and its ten most typical terms."""
+    return source_divergence(_table(spark, data_dir, "documents"), least_documents=10, most_terms=10)
