@@ -17,6 +17,7 @@ from marquee.llm.nearest import top_inner_products
 from marquee.llm.personal_data import personal_data
 from marquee.llm.pieces import encode_pieces
 from marquee.llm.phrases import benchmark_overlap
+from marquee.llm.quality import learn_quality, score_quality
 from marquee.llm.repeated_lines import remove_repeated_lines
 from marquee.llm.repeated_passages import remove_repeated_passages
 from marquee.llm.source_terms import source_divergence
@@ -95,3 +96,12 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def differences_between_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language and source: how far it differs from each other source, and its ten most typical terms."""
     return source_divergence(_table(spark, data_dir, "documents"), least_documents=10, most_terms=10)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is good text, learned from two thirds of the labels and judged for all."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    # Documents without an id are in neither part.
+    scored = score_quality(docs, learn_quality(docs, labels.where(~held_out)))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
