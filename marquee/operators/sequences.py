@@ -12,7 +12,7 @@ whose size is the partition count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.session import shared_dir
@@ -76,3 +76,22 @@ def gap_sessions(events: DataFrame, key: str, ts: str, gap_seconds: int,
                  F.max("session_end").alias("session_end"),
                  F.sum(count).alias(count))
             .select(key, "session_start", "session_end", F.col(count).cast("bigint").alias(count)))
+
+
+def with_previous(df: DataFrame, order: list[Column], columns: list[str], name: str) -> DataFrame:
+    """``df`` with ``columns`` of the row just before each row in ``order``, as the struct ``name``.
+
+    The first row of all gets null.  ``order`` must leave no ties between rows
+    that differ.  Rows are range-partitioned, as in ``gap_sessions``, so rows
+    that share a key may be spread over many tasks.
+    """
+    shared_dir(df.sparkSession)
+    tagged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftrightunsigned("_mid", 33))
+              .checkpoint())
+    own = F.struct(*columns)
+    lasts = tagged.groupBy("_part").agg(F.max_by(own, "_mid").alias("_last"))
+    before = lasts.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_before"))
+    previous = F.coalesce(F.lag(own).over(Window.partitionBy("_part").orderBy("_mid")), F.col("_before"))
+    return tagged.join(F.broadcast(before), "_part", "left").select(*df.columns, previous.alias(name))
