@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,14 +56,11 @@ def _terms(text: str) -> Iterator[list[bytes]]:
         begin = end
 
 
-def _stripes(rows: list[tuple[str, bytes, int, list[tuple[str, int]]]]) -> pa.RecordBatch:
-    langs, terms, dfs, counts = zip(*rows)
-    sizes = np.fromiter(map(len, counts), np.int64, len(counts))
-    flat = [pair for own in counts for pair in own]
-    pairs = pa.StructArray.from_arrays([pa.array([s for s, _ in flat], pa.string()), pa.array([n for _, n in flat], pa.int64())], ["source", "n"])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(langs, pa.string()), pa.array(terms, pa.binary()).cast(pa.string()), pa.array(dfs, pa.int64()),
-         pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pairs)], schema=_STRIPE_ARROW)
+def _stripes(lang: pa.Array, term: pa.Array, df: np.ndarray, row: np.ndarray, source: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    """Stripes from columns and their counts, which name their stripe by ``row`` in ascending order."""
+    ends = np.cumsum(np.bincount(row, minlength=len(df)))
+    counts = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.StructArray.from_arrays([source, pa.array(n, pa.int64())], ["source", "n"]))
+    return pa.RecordBatch.from_arrays([lang, term, pa.array(df, pa.int64()), counts], schema=_STRIPE_ARROW)
 
 
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,15 +70,19 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def written() -> Iterator[pa.RecordBatch]:
         for lang, documents in holding.items():
+            if not documents:
+                continue
             own = [(source, terms) for (of, source), terms in uses.items() if of == lang]
-            rows = []
-            for term, df in documents.items():
-                rows.append((lang, term, df, [(source, terms[term]) for source, terms in own if term in terms]))
-                if len(rows) == 10_000:
-                    yield _stripes(rows)
-                    rows = []
-            if rows:
-                yield _stripes(rows)
+            place = dict(zip(documents, range(len(documents))))
+            row = np.concatenate([np.fromiter(map(place.__getitem__, terms), np.int64, len(terms)) for _, terms in own])
+            n = np.concatenate([np.fromiter(terms.values(), np.int64, len(terms)) for _, terms in own])
+            source = np.repeat(np.arange(len(own)), [len(terms) for _, terms in own])
+            order = np.argsort(row, kind="stable")
+            whole = _stripes(pa.array([lang], pa.string()).take(pa.array(np.zeros(len(place), np.int32))), pa.array(list(place), pa.binary()).cast(pa.string()),
+                             np.fromiter(documents.values(), np.int64, len(place)), row[order],
+                             pa.array([name for name, _ in own], pa.string()).take(pa.array(source[order])), n[order])
+            for begin in range(0, len(place), 20_000):
+                yield whole.slice(begin, 20_000)
         holding.clear()
         uses.clear()
 
@@ -99,32 +101,38 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from written()
 
 
+def _merged(stripes: pa.RecordBatch, least_documents: int) -> pa.RecordBatch:
+    """Sorted stripes with those of a term made one; terms of too few documents go, but for the last, which may go on."""
+    lang, term, df, counts = stripes.columns
+    changes = pc.or_(pc.not_equal(lang[1:], lang[:-1]), pc.not_equal(term[1:], term[:-1])).to_numpy(zero_copy_only=False)
+    heads = np.flatnonzero(np.r_[True, changes])
+    df = np.add.reduceat(df.to_numpy(), heads)
+    kept = df >= least_documents
+    kept[-1] = True
+    new = np.where(kept, np.cumsum(kept) - 1, -1)
+    row = np.repeat(np.repeat(new, np.diff(np.r_[heads, len(term)])), counts.value_lengths().to_numpy())
+    flat, used = counts.flatten(), np.flatnonzero(row >= 0)
+    source, n = flat.field(0).take(pa.array(used)).dictionary_encode(), flat.field(1).to_numpy()[used]
+    both = row[used] * max(len(source.dictionary), 1) + source.indices.to_numpy()
+    order = np.argsort(both, kind="stable")
+    firsts = np.flatnonzero(np.r_[True, np.diff(both[order]) != 0])
+    at = pa.array(heads[kept])
+    return _stripes(lang.take(at), term.take(at), df[kept], row[used][order][firsts], source.take(pa.array(order[firsts])).cast(pa.string()),
+                    np.add.reduceat(n[order], firsts))
+
+
 def _merge(least_documents: int):
-    """Merge stripes that come sorted by language and term; terms of too few documents go."""
+    """Merge stripes that come sorted by language and term, holding one batch and the term at its end."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, df, counts, rows = None, 0, Counter(), []
+        last = None
         for batch in batches:
-            langs, terms, dfs, lists = batch.columns
-            flat = lists.flatten()
-            sources, numbers = flat.field(0).to_pylist(), flat.field(1).to_pylist()
-            ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)).tolist()
-            begin = 0
-            for lang, term, n, end in zip(langs.to_pylist(), terms.to_pylist(), dfs.to_pylist(), ends):
-                if (lang, term) != now:
-                    if df >= least_documents:
-                        rows.append((*now, df, sorted(counts.items())))
-                        if len(rows) == 10_000:
-                            yield _stripes([(a, b.encode(), c, d) for a, b, c, d in rows])
-                            rows = []
-                    now, df, counts = (lang, term), 0, defaultdict(int)
-                df += n
-                for k in range(begin, end):
-                    counts[sources[k]] += numbers[k]
-                begin = end
-        if df >= least_documents:
-            rows.append((*now, df, sorted(counts.items())))
-        if rows:
-            yield _stripes([(a, b.encode(), c, d) for a, b, c, d in rows])
+            if batch.num_rows:
+                batch = pa.RecordBatch.from_arrays(batch.columns, schema=_STRIPE_ARROW)
+                merged = _merged(batch if last is None else pa.concat_batches([last, batch]), least_documents)
+                last = merged.slice(merged.num_rows - 1)
+                yield merged.slice(0, merged.num_rows - 1)
+        if last is not None and last["df"][0].as_py() >= least_documents:
+            yield last
     return merge
 
 
@@ -161,11 +169,11 @@ def _compare(most_terms: int):
         vocabulary = totals["terms"][0].as_py()
         used = totals["n"].to_numpy()
         sizes = np.maximum(used + 2 * vocabulary, 1)
-        at = {name: k for k, name in enumerate(names)}
         table = np.zeros((len(names), terms.num_rows), np.int64)
-        for k, own in enumerate(terms["counts"].to_pylist() if terms.num_rows else []):
-            for pair in own:
-                table[at[pair["source"]], k] = pair["n"]
+        if terms.num_rows:
+            counts = terms["counts"].combine_chunks()
+            flat, row = counts.flatten(), np.repeat(np.arange(len(counts)), counts.value_lengths().to_numpy())
+            table[pc.index_in(flat.field(0), pa.array(names, pa.string())).to_numpy(), row] = flat.field(1).to_numpy()
         p = shares(table + 2, sizes[:, None])
         q = shares(table.sum(axis=0) + 2, np.int64(max(int(totals["all"][0].as_py()) + 2 * vocabulary, 1)))
         sources, parts, items, values = [], [], [], []
