@@ -84,7 +84,7 @@ def find_personal_data(text: str) -> dict[str, list[tuple[int, int]]]:
         if anchor == "digit":
             if at >= done["ip"]:
                 if m := _IP.match(text, at):
-                    add("ip", *m.span(), all(len(g.lstrip("0")) < 4 and int(g) <= 255 for g in m.groups()))
+                    add("ip", *m.span(), all(len(n) < 4 and int(n or "0") <= 255 for n in (g.lstrip("0") for g in m.groups())))
                 else:
                     done["ip"] = _DIGITS.match(text, at).end()
             if at >= done["card"]:
