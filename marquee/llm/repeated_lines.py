@@ -16,6 +16,7 @@ Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,9 @@ from marquee.llm.columns import free_name, store
 from marquee.operators.joins import join_lookup
 
 # Counters for word frequencies: rarity is exact up to words that share a counter.
-COUNTERS = 1 << 16
+COUNTERS = 1 << 18
+# A counter's level on a logarithmic scale if it saw one word once.
+SEEN_ONCE = 8
 # Each line meets the earliest line under this many of its rare words, drawn by hash, before all others.
 HEAD_WORDS = 4
 
@@ -51,8 +54,10 @@ def word_counts(docs: DataFrame) -> Column:
     words = docs.select(F.explode(F.split(_spaced(F.col("text"), "\t\n\x0b\x0c\r"), " ")).alias("w")).where("w <> ''")
     counted = words.groupBy(_slot(F.xxhash64("w")).alias("slot")).agg(F.count(F.lit(1)).alias("n"))
     # A logarithmic scale is enough to order by and leaves room for the word's own bits.
-    found = dict(counted.select("slot", F.floor(F.log2(F.col("n") + 1) * 8)).collect())
-    return F.split(F.lit(",".join(str(found.get(slot, 0)) for slot in range(COUNTERS))), ",").cast("array<bigint>")
+    found = counted.select("slot", F.floor(F.log2(F.col("n") + 1) * SEEN_ONCE).cast("int").alias("level")).toArrow()
+    levels = np.zeros(COUNTERS, np.int32)
+    levels[found["slot"].to_numpy()] = found["level"].to_numpy()
+    return F.split(F.lit(",".join(map(str, levels.tolist()))), ",").cast("array<smallint>")
 
 
 def _words(line: Column) -> Column:
@@ -63,7 +68,7 @@ def _words(line: Column) -> Column:
 def _ordered_words(line: Column, levels: Column) -> Column:
     """The line's distinct words as numbers, rarest first: frequency level, then 54 bits of the word."""
     def rank(h: Column) -> Column:
-        level = F.coalesce(F.get(levels, _slot(h)), F.lit(0).cast("long"))
+        level = F.coalesce(F.get(levels, _slot(h)), F.lit(0)).cast("long")
         return F.shiftleft(level, 54).bitwiseOR(F.shiftrightunsigned(h, 10))
     return F.sort_array(F.array_distinct(F.transform(_words(line), rank)))
 
@@ -84,9 +89,10 @@ def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words:
     prefix = F.expr(f"slice(words, 1, cast(size(words) - ceil({share} * size(words) / {of}) + 1 AS int))")
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
     # Words are joined by 32 bits of theirs: a coincidence adds a candidate, which verification drops.
+    # Words that occur once in all documents match nothing: they keep their place in the prefix and are not compared.
     # Short lines go after the table is written: a filter before would order all words twice.
     lines = store(sized.select("doc_id", "line_no", F.size("words").alias("size"), F.xxhash64("words").alias("set_a"), F.hash("words").alias("set_b"),
-                               parity.alias("parity"), F.transform(prefix, lambda w: F.hash(w)).alias("prefix")), "line-prefixes").where(F.col("size") >= least_words)
+                               parity.alias("parity"), F.transform(prefix, lambda w: F.when(F.shiftrightunsigned(w, 54) > SEEN_ONCE, F.hash(w))).alias("prefix")), "line-prefixes").where(F.col("size") >= least_words)
     sets = ["set_a", "set_b", "size"]
     at = F.struct("doc_id", "line_no").alias("at")
     first = store(lines.groupBy(*sets).agg(F.min(F.struct("doc_id", "line_no", "parity", "prefix")).alias("first")).select(*sets, "first.*"), "line-sets")
@@ -94,7 +100,7 @@ def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words:
 
     columns = ["word", "doc_id", "line_no", "size", "parity", "place"]
     places = F.posexplode("prefix").alias("place", "word")
-    drawn = first.select(*columns[1:-1], F.slice(F.sort_array("prefix"), 1, HEAD_WORDS).alias("drawn"), places).where("array_contains(drawn, word)").select(*columns)
+    drawn = first.select(*columns[1:-1], F.slice(F.sort_array(F.array_compact("prefix")), 1, HEAD_WORDS).alias("drawn"), places).where("array_contains(drawn, word)").select(*columns)
     # A settled line has its size negated: it fits no length as the later line, and still serves as the earlier one.
     may_match = (f"(doc_id_y < doc_id_x OR doc_id_y = doc_id_x AND line_no_y < line_no_x) AND {of} * least(abs(size_y), size_x) >= {share} * greatest(abs(size_y), size_x) AND "
                  f"{share + of} * bit_count(parity_y ^ parity_x) <= {of - share} * (abs(size_y) + size_x)")
@@ -125,7 +131,7 @@ def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words:
     early = verified(candidates(drawn, heads).where("enough").select("x", "y"))
     settled = early.select(F.col("at.doc_id").alias("doc_id"), F.col("at.line_no").alias("line_no"), F.lit(-1).alias("sign"))
     marked = join_lookup(first, settled, ["doc_id", "line_no"], "left").withColumn("size", F.col("size") * F.coalesce("sign", F.lit(1)))
-    rare = marked.select(*columns[1:-1], places).select(*columns)
+    rare = marked.select(*columns[1:-1], places).where("word IS NOT NULL").select(*columns)
     pairs = candidates(rare, rare).groupBy("x", "y").agg(F.count(F.lit(1)).alias("shared"), F.max("enough").alias("enough"), F.max("least").alias("least"))
     late = verified(pairs.where("enough AND shared >= least").select("x", "y"))
     # A copy of a listed line has the same earlier match.
