@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from marquee.session import fresh_path
 
 # Text handled at once inside a task; bounds the memory of the numpy arrays.
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 500_000
 
 
 def store(df: DataFrame, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ do not break a span but a quoted paragraph does.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.columns import text_pieces
+from marquee.llm.columns import PIECE_BYTES, text_pieces
 from marquee.llm.words import mix
 
 UNKNOWN = "und"
@@ -87,6 +88,18 @@ def _words(texts: list[str | None]) -> _Words:
                   begins - shift, ends - shift, first)
 
 
+_BLANK = re.compile(r"\s")
+
+
+def _parts(text: str, size: int = PIECE_BYTES) -> list[tuple[int, str]]:
+    """A text cut at white space into parts of about ``size`` letters, with their offsets."""
+    out, begin = [], 0
+    while len(text) - begin > size and (blank := _BLANK.search(text, begin + size)):
+        out.append((begin, text[begin:blank.start()]))
+        begin = blank.start()
+    return [*out, (begin, text[begin:])]
+
+
 @dataclass
 class LanguageModel:
     """Scores per letter feature and language, and the languages each script allows."""
@@ -95,6 +108,35 @@ class LanguageModel:
     allowed: np.ndarray      # (scripts, languages)
 
 
+def _in_parts(texts: list[str | None]) -> Iterator[tuple[_Words, np.ndarray, np.ndarray]]:
+    """The words of some texts, a very long one part by part, with the text and the offset of each part."""
+    held: list[tuple[int, int, str]] = []
+    for k, text in enumerate(texts):
+        for offset, part in _parts(text or ""):
+            if held and offset:
+                yield _words([p for *_, p in held]), *(np.array([h[n] for h in held]) for n in range(2))
+                held = []
+            held.append((k, offset, part))
+    if held:
+        yield _words([p for *_, p in held]), *(np.array([h[n] for h in held]) for n in range(2))
+
+
+def _word_scores(texts: list[str | None], model: LanguageModel) -> tuple[np.ndarray, ...]:
+    """Scores by language, begin and end of every word, and the first word of each text (n + 1 values)."""
+    scores, begins, ends, counts = [], [], [], np.zeros(len(texts), np.int64)
+    for words, owner, offsets in _in_parts(texts):
+        own = np.diff(words.first)
+        np.add.at(counts, owner, own)
+        shift = np.repeat(offsets, own)
+        begins.append(words.begins + shift)
+        ends.append(words.ends + shift)
+        if len(words.starts) and model.names:
+            found = np.add.reduceat(model.scores[words.features], words.starts, axis=0)
+            allowed = model.allowed[words.scripts[words.starts]]
+            scores.append(np.where(allowed | ~allowed.any(axis=1, keepdims=True), found, found - 100))
+    return np.concatenate(scores) if scores else np.zeros((0, 0)), np.concatenate(begins), np.concatenate(ends), np.r_[0, np.cumsum(counts)]
+
+
 def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
     """Count letter features per language over all labelled texts.
 
@@ -104,15 +146,15 @@ def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for piece in text_pieces(batches, 1):
-            words = _words(piece.column(1).to_pylist())
             names, codes = np.unique(piece.column(0).to_pylist(), return_inverse=True)
-            lengths = np.diff(np.r_[words.starts, len(words.features)])
-            letters = np.repeat(np.repeat(codes, np.diff(words.first)), lengths)
-            size = BUCKETS + len(SCRIPTS) + 1
-            for code, name in enumerate(names.tolist()):
-                own = letters == code
-                totals[name] = (totals.get(name, 0) + np.bincount(words.features[own], minlength=size)
-                                + np.bincount(words.scripts[own].astype(np.int64) + BUCKETS, minlength=size))
+            for words, owner, _ in _in_parts(piece.column(1).to_pylist()):
+                lengths = np.diff(np.r_[words.starts, len(words.features)])
+                letters = np.repeat(np.repeat(codes[owner], np.diff(words.first)), lengths)
+                size = BUCKETS + len(SCRIPTS) + 1
+                for code, name in enumerate(names.tolist()):
+                    own = letters == code
+                    totals[name] = (totals.get(name, 0) + np.bincount(words.features[own], minlength=size)
+                                    + np.bincount(words.scripts[own].astype(np.int64) + BUCKETS, minlength=size))
         for name, counts in totals.items():
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
@@ -165,18 +207,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     """
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches, 1):
-            words = _words(piece.column(1).to_pylist())
+            scores, all_begins, all_ends, first = _word_scores(piece.column(1).to_pylist(), model)
             rows = []
-            if len(words.starts) and model.names:
-                scores = np.add.reduceat(model.scores[words.features], words.starts, axis=0)
-                allowed = model.allowed[words.scripts[words.starts]]
-                scores = np.where(allowed | ~allowed.any(axis=1, keepdims=True), scores, scores - 100)
-            for begin, end in zip(words.first, words.first[1:]):
+            for begin, end in zip(first, first[1:]):
                 if begin == end or not model.names:
                     rows.append((UNKNOWN, 0.0, ""))
                     continue
                 path = best_path(scores[begin:end], penalty)
-                begins, ends = words.begins[begin:end], words.ends[begin:end]
+                begins, ends = all_begins[begin:end], all_ends[begin:end]
                 letters = np.bincount(path, ends - begins, len(model.names))
                 heads = np.flatnonzero(np.r_[True, path[1:] != path[:-1]])
                 tails = np.r_[heads[1:] - 1, len(path) - 1]

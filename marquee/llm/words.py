@@ -2,11 +2,13 @@
 
 Words are the runs between ASCII white space (space, tab to carriage return).
 A word's fingerprint is a polynomial over its UTF-8 bytes, taken from running
-sums over the whole buffer, so no Python object is made for any word.
+sums over blocks of the buffer, so no Python object is made for any word and a
+very long text needs little more memory than its words' fingerprints.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,6 +18,8 @@ import pyarrow.compute as pc
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _STEP = 0xD6E8FEB86659FD93
+# Bytes whose running sums are held at once; a single longer word is a block of its own.
+BLOCK_BYTES = 500_000
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -39,11 +43,14 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
 def _power_table(kind: str, base: np.uint64, size: int) -> np.ndarray:
-    if len(_powers[kind]) < size:
-        factors = np.full(1 << size.bit_length(), base, np.uint64)
-        factors[0] = 1
-        _powers[kind] = np.cumprod(factors)
-    return _powers[kind]
+    if len(_powers[kind]) >= size:
+        return _powers[kind]
+    factors = np.full(1 << size.bit_length(), base, np.uint64)
+    factors[0] = 1
+    table = np.cumprod(factors)
+    if size <= 2 * BLOCK_BYTES:  # a table for an exceptional word is not kept
+        _powers[kind] = table
+    return table
 
 
 def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,18 +74,39 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return begins, ends, np.searchsorted(begins, offsets)
 
 
+def _blocks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut the buffer where no word is, about every ``BLOCK_BYTES``."""
+    begin = 0
+    while begin < len(data):
+        at = min(begin + BLOCK_BYTES, len(data))
+        end = int(offsets[np.searchsorted(offsets, at)])
+        while at < end:
+            blank = _SPACE[data[at:min(at + 4096, end)]]
+            if blank.any():
+                end = at + int(blank.argmax())
+            at += 4096
+        yield begin, end
+        begin = end
+
+
 def word_prints(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of all words of all texts, and the first word of each text (n + 1 values).
 
     ``fold_case`` treats A-Z as a-z; no other letter is changed.
     """
     data, offsets = utf8_buffer(texts)
-    begins, ends, first = word_bounds(data, offsets)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values(fold_case)[data] * _power_table("up", _BASE, len(data) + 1)[:len(data)],
-              out=sums[1:])
-    prints = (sums[ends] - sums[begins]) * _power_table("down", _BASE_INVERSE, len(data) + 1)[begins]
-    return mix(prints), first
+    prints, count, first = [np.zeros(0, np.uint64)], 0, np.zeros(len(offsets), np.int64)
+    for begin, end in _blocks(data, offsets):
+        block = data[begin:end]
+        inner = slice(*np.searchsorted(offsets, [begin, end]))
+        begins, ends, own = word_bounds(block, offsets[inner] - begin)
+        sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum(_byte_values(fold_case)[block] * _power_table("up", _BASE, len(block) + 1)[:len(block)], out=sums[1:])
+        prints.append(mix((sums[ends] - sums[begins]) * _power_table("down", _BASE_INVERSE, len(block) + 1)[begins]))
+        first[inner] = count + own
+        count += len(begins)
+    first[np.searchsorted(offsets, len(data)):] = count
+    return np.concatenate(prints), first
 
 
 def run_prints(words: np.ndarray, length: int) -> np.ndarray:

@@ -1,8 +1,10 @@
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from marquee.llm import languages
 from marquee.llm.languages import best_path, identify_languages, learn_languages
 
 
@@ -34,3 +36,18 @@ def test_mixed_scripts_nulls_and_empty_tables(spark):
     assert [r.lang_pred for r in rows[1:]] == ["und", "und", "und", "ru"]
     nothing = learn_languages(learn.limit(0))
     assert [r.lang_pred for r in identify_languages(learn, nothing).collect()] == ["und"] * 4
+
+
+def test_long_texts_are_read_in_parts():
+    rng = random.Random(8)
+    text = "".join(rng.choice(["wörter ", "les mots\n", "x", "  ", "1", "слово "]) for _ in range(900))
+    model = languages.LanguageModel(["a", "b"], np.random.default_rng(1).random((languages.BUCKETS, 2)).astype(np.float32), np.ones((14, 2), bool))
+    whole = languages._word_scores([text, None, text], model)
+    cut, languages._parts.__defaults__ = languages._parts.__defaults__, (50,)
+    try:
+        assert len(languages._parts(text)) > 20
+        assert "".join(part for _, part in languages._parts(text)) == text
+        parts = languages._word_scores([text, None, text], model)
+    finally:
+        languages._parts.__defaults__ = cut
+    assert all(np.array_equal(a, b) for a, b in zip(whole, parts))
