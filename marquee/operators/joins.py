@@ -1,8 +1,8 @@
 """Joins of a large fact table to dimension tables.
 
 A dimension is broadcast only after its real size has been measured: the
-rows are counted and the bytes of their variable-width columns summed in one
-small aggregate job.  If the measured size is within the limit, the fact side
+bytes of its rows, with all that arrays and texts hold, are summed in one small
+aggregate job.  If the measured size is within the limit, the fact side
 is joined without any shuffle.  Otherwise the join is a sort-merge join and
 adaptive execution splits skewed partitions (a key holding a large share of
 the fact rows is spread over several tasks).
@@ -11,8 +11,10 @@ the fact rows is spread over several tasks).
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,30 +52,45 @@ def broadcast_limit(spark) -> int:
     return _parse_bytes(own) if own else DEFAULT_BROADCAST_BYTES
 
 
+def _constant_bytes(kind: T.DataType) -> int | None:
+    """Bytes of a value whose type alone decides them, else None."""
+    if isinstance(kind, T.StructType):
+        parts = [_constant_bytes(f.dataType) for f in kind.fields]
+        return None if None in parts else 8 + sum(parts)
+    if isinstance(kind, (T.StringType, T.BinaryType, T.ArrayType, T.MapType)):
+        return None
+    return _FIXED_WIDTH.get(type(kind), 16)
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    constant = _constant_bytes(kind)
+    if constant is not None:
+        return F.lit(constant).cast("long")
+    if isinstance(kind, T.ArrayType):
+        each = _constant_bytes(kind.elementType)
+        if each is not None:
+            own = F.size(value).cast("long") * each
+        else:
+            own = F.aggregate(value, F.lit(0).cast("long"), lambda total, x: total + _value_bytes(x, kind.elementType))
+        own = own + 16
+    elif isinstance(kind, T.MapType):
+        own = (_value_bytes(F.map_keys(value), T.ArrayType(kind.keyType)) + _value_bytes(F.map_values(value), T.ArrayType(kind.valueType)))
+    elif isinstance(kind, T.StructType):
+        own = reduce(add, (_value_bytes(value[f.name], f.dataType) for f in kind.fields), F.lit(8).cast("long"))
+    else:
+        own = F.octet_length(value).cast("long") + 8
+    return F.coalesce(F.greatest(own, F.lit(0)), F.lit(8)).cast("long")
+
+
 def measured_bytes(df: DataFrame) -> int:
     """In-memory size of a DataFrame's rows, measured by one aggregate job.
 
-    Fixed-width columns count their width; strings and binaries count their
-    bytes plus an 8-byte header; other nested types count a generous 64
-    bytes each.  Each row adds a 16-byte overhead.
+    Texts count their bytes, and arrays, maps and structs what they hold, so a
+    few rows with long arrays are as large as they are.  Each row adds 16
+    bytes.
     """
-    fixed = 16
-    variable = []
-    for f in df.schema.fields:
-        dt = f.dataType
-        if isinstance(dt, (T.StringType, T.BinaryType)):
-            fixed += 8
-            variable.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)).cast("long"))
-        elif isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
-            fixed += 64
-        else:
-            fixed += _FIXED_WIDTH.get(type(dt), 16)
-    width = F.lit(0).cast("long")
-    for v in variable:
-        width = width + v
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("w")).first()
-    n = row["n"] or 0
-    return int(n * fixed + (row["w"] or 0))
+    widths = (_value_bytes(df[f"`{f.name}`"], f.dataType) for f in df.schema.fields)
+    return int(df.agg(F.sum(reduce(add, widths, F.lit(16).cast("long")))).first()[0] or 0)
 
 
 def fits_broadcast(df: DataFrame) -> bool:

@@ -186,9 +186,9 @@ def start_rating_band(spark: SparkSession, landing: str, audience_ids: DataFrame
     """
     ratings = read_arriving(spark, landing, schemas.RATINGS, max_files)
     ids = audience_ids.select("user_id")
-    ids = F.broadcast(ids) if fits_broadcast(ids) else ids
+    ids = F.broadcast(ids) if fits_broadcast(ids) else ids.hint("merge")
     dims = movies.select("movie_id", "title", "genres")
-    dims = F.broadcast(dims) if fits_broadcast(dims) else dims
+    dims = F.broadcast(dims) if fits_broadcast(dims) else dims.hint("merge")
     kept = (ratings.where(F.col("rating").isNotNull())
             .join(ids, "user_id", "left_semi")
             .join(dims, "movie_id", "inner"))
