@@ -95,3 +95,26 @@ def with_previous(df: DataFrame, order: list[Column], columns: list[str], name:
     before = lasts.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_before"))
     previous = F.coalesce(F.lag(own).over(Window.partitionBy("_part").orderBy("_mid")), F.col("_before"))
     return tagged.join(F.broadcast(before), "_part", "left").select(*df.columns, previous.alias(name))
+
+
+def with_totals_before(df: DataFrame, key: str, order: str, columns: dict[str, str]) -> DataFrame:
+    """``df`` with running totals: for each row, sums over the earlier rows of its ``key``.
+
+    ``columns`` names the total of each summed column.  (``key``, ``order``)
+    must be unique.  Rows are range-partitioned, as in ``gap_sessions``; only a
+    partition's first key can have rows in earlier partitions, so the totals
+    carried over take at most one row for each partition.
+    """
+    shared_dir(df.sparkSession)
+    tagged = (df.repartitionByRange(key, order).sortWithinPartitions(key, order)
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftrightunsigned("_mid", 33))
+              .checkpoint())
+    earlier_parts = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (tagged.groupBy("_part", key).agg(*(F.sum(c).alias(c) for c in columns))
+               .select("_part", key, *(F.sum(c).over(earlier_parts).alias(f"_carried_{c}") for c in columns))
+               .where(F.col(f"_carried_{next(iter(columns))}").isNotNull()))
+    earlier_rows = Window.partitionBy("_part", key).orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = [(F.coalesce(F.sum(c).over(earlier_rows), F.lit(0)) + F.coalesce(f"_carried_{c}", F.lit(0))).alias(total)
+              for c, total in columns.items()]
+    return tagged.join(F.broadcast(carried), ["_part", key], "left").select(*df.columns, *totals)

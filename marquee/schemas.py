@@ -33,6 +33,12 @@ DAT_LINES = T.StructType([
     T.StructField("line", T.StringType(), False),
 ])
 
+# Movie titles as people type them to ask for a movie.
+TITLE_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType(), False),
+    T.StructField("typed_title", T.StringType()),
+])
+
 # Typed rows produced by loading delivered .dat lines; path and line_no
 # identify the line each row came from.
 USERS_LINES = T.StructType([
@@ -77,4 +83,5 @@ ZIPCODE_MEANS = T.StructType([
     T.StructField("avg_age", T.DoubleType()),
 ])
 
-TABLES = {"users": USERS, "movies": MOVIES, "ratings": RATINGS, "dat_lines": DAT_LINES}
+TABLES = {"users": USERS, "movies": MOVIES, "ratings": RATINGS, "dat_lines": DAT_LINES,
+          "title_requests": TITLE_REQUESTS}

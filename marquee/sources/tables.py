@@ -45,3 +45,7 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "dat_lines")
+
+
+def title_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "title_requests")
