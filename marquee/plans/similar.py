@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators.communities import shared_member_groups
 from marquee.operators.overlaps import top_overlaps
 from marquee.sources import tables
 
@@ -18,6 +19,11 @@ def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     return found.toDF("movie_id", "similar_movie_id", "n_common", "similarity", "position")
 
 
+def movie_audience_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rated movies, divided into groups that share an audience; the ratings decide how many."""
+    return shared_member_groups(tables.ratings(spark, data_dir), "movie_id", "user_id").toDF("movie_id", "group_id", "n_movies")
+
+
 SIMILAR_MOVIES_SQL = """
 WITH a AS (SELECT DISTINCT movie_id, user_id FROM ratings),
 n AS (SELECT movie_id, count(*) AS n FROM a GROUP BY movie_id),
