@@ -17,7 +17,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import join_lookup
-from marquee.session import shared_dir
+from marquee.session import fresh_path, shared_dir
+
+
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` from a table in the shared folder.
+
+    Unlike a checkpoint, a table does not hand on what the planner knows about
+    its columns, which would grow with every turn of a loop.
+    """
+    path = fresh_path(df.sparkSession, "groups")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _choose(pairs: DataFrame, groups: DataFrame, chooser: str, chosen: str, n_pairs: int) -> DataFrame:
@@ -59,8 +70,8 @@ def _merges(pairs: DataFrame, items: DataFrame, members: DataFrame, n_pairs: int
         def moved(df: DataFrame, column: str) -> DataFrame:
             return join_lookup(df, moves.withColumnRenamed("a", column), column, "left").withColumn(column, F.coalesce("to", column)).drop("to")
 
-        shared = moved(moved(shared, "a"), "b").groupBy("a", "b").agg(F.sum("n").alias("n")).checkpoint()
-        merged = moved(merged, "merged").checkpoint()
+        shared = _written(moved(moved(shared, "a"), "b").groupBy("a", "b").agg(F.sum("n").alias("n")))
+        merged = _written(moved(merged, "merged"))
         turn += 1
 
 
