@@ -21,16 +21,18 @@ def expected(rows, k):
 def test_matches_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(0, 1, 8).tolist()) for i in range(300)]
-    rows += [(i, [0.5] * 8) for i in range(300, 420)] + [(420, None), (421, [None] * 8), (450, [float("nan")] * 8), (500, [1.0]), (501, [2.0])]
+    rows += [(i, [0.5] * 8) for i in range(300, 420)] + [(420, None), (421, [None] * 8), (450, [float("nan")] * 8), (500, [1.0]), (501, [2.0]), (600, []), (601, [])]
     df = spark.createDataFrame([(i, v, 0) for i, v in rows], SCHEMA)
-    for data_block in (20_000, 100):
-        monkeypatch.setattr(nearest, "DATA_BLOCK", data_block)
-        monkeypatch.setattr(nearest, "QUERY_BLOCK", data_block // 25)
+    for part_values, sample in ((1_280_000, 4096), (800, 4096), (800, 20)):
+        monkeypatch.setattr(nearest, "PART_VALUES", part_values)
+        monkeypatch.setattr(nearest, "SAMPLE", sample)
         got = top_inner_products(df.where("vec_id % 50 = 0"), df).collect()
         assert {tuple(r) for r in got} == expected(rows, 5) and len(got) == len(expected(rows, 5))
 
 
-def test_tree_search_prunes_and_stays_exact():
+def test_tree_search_prunes_and_stays_exact(monkeypatch):
+    scored, offer = [], nearest._Best.offer
+    monkeypatch.setattr(nearest._Best, "offer", lambda self, rows, scores, *ids: (scored.append(scores.size), offer(self, rows, scores, *ids)))
     rng = np.random.default_rng(4)
     centres = rng.normal(0, 2000, (20, 16))
     data = (centres[rng.integers(0, 20, 5000)] + rng.normal(0, 20, (5000, 16))).astype(np.int64)
@@ -39,6 +41,34 @@ def test_tree_search_prunes_and_stays_exact():
     for q in range(100):
         want = sorted((-int(s), int(i)) for s, i in zip(data @ data[q], ids) if i != ids[q])[:3]
         assert [(-int(s), int(i)) for s, i in zip(scores[q], found[q])] == want
+    assert sum(scored) < 0.2 * 100 * 5000
+
+
+def test_queries_skip_distant_balls(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "PART_VALUES", 800)
+    rng = np.random.default_rng(2)
+    centres = 10 * np.eye(8)
+    rows = [(i, (centres[i % 8] + rng.normal(0, 0.1, 8)).tolist()) for i in range(800)]
+    df = spark.createDataFrame([(i, v, 0) for i, v in rows], SCHEMA)
+    sent, deal = spark.sparkContext.accumulator(0), nearest._deal_queries
+
+    def counted(*args):
+        def run(batches):
+            for batch in deal(*args)(batches):
+                sent.add(batch.num_rows)
+                yield batch
+        return run
+    monkeypatch.setattr(nearest, "_deal_queries", counted)
+    got = top_inner_products(df.where("vec_id % 50 = 0"), df).collect()
+    assert {tuple(r) for r in got} == expected(rows, 5)
+    assert 16 <= sent.value <= 48  # 16 queries and at least 8 balls
+
+
+def test_unstructured_vectors_make_a_tree_too():
+    rng = np.random.default_rng(5)
+    vectors = np.floor(256 * rng.normal(0, 0.125, (2000, 64)))
+    tree = nearest.cover_tree(vectors, np.arange(2000))
+    assert len(tree.children) > 1 and sorted(np.concatenate([c.rows for c in tree.children])) == list(range(2000))
 
 
 def test_repeated_ids_hide_no_neighbours(spark):
