@@ -4,7 +4,7 @@ A session is a maximal run of a user's ratings (ordered by rated_at) in
 which consecutive ratings are at most 30 minutes apart; a longer gap starts
 a new one.  The heavy scripted account would make a per-user window a
 single-task job, so the runs are found with ``gap_sessions``, which splits
-every user's timeline across range partitions.
+every user's timeline into blocks.
 """
 
 from __future__ import annotations

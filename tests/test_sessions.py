@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from marquee.operators import sequences
 from marquee.operators.sequences import gap_sessions
 
 T0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
@@ -88,3 +89,17 @@ def test_zero_gap_splits_every_distinct_time(spark):
     rows = [(7, T0), (7, T0), (7, T0 + s), (7, T0 + 3 * s)]
     assert run(spark, rows, gap=0) == [(7, T0, T0, 2), (7, T0 + s, T0 + s, 1),
                                        (7, T0 + 3 * s, T0 + 3 * s, 1)]
+
+
+def test_tasks_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "TASK_ROWS", 100)
+    monkeypatch.setattr(sequences, "BLOCK_SLOTS", 64)  # many blocks, some with sessions that run on
+    rnd = random.Random(3)
+    rows, t = [], dt.datetime(1969, 12, 1, tzinfo=dt.timezone.utc)
+    for _ in range(3000):
+        t += dt.timedelta(seconds=rnd.choice([0, 5, 600, 1799, 1800, 1801, 7200]))
+        rows.append((rnd.choice([None, 4, 5, 5, 5, 5]), t))
+    assert run(spark, rows) == brute_sessions(utc(rows), GAP)
+    found = gap_sessions(spark.createDataFrame(rows, "user_id bigint, rated_at timestamp"), "user_id", "rated_at", GAP)
+    sizes = found.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(sizes) > 20 and max(r["count"] for r in sizes) <= 200
