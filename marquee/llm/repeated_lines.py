@@ -3,13 +3,14 @@
 An exact set-similarity join over the distinct words of each line.  Words are
 put in order of rarity; two similar lines must then share one of their first
 few words, at places and with lengths that leave room for enough others.  A
-64-bit parity of each line's words bounds how many words differ.  Only pairs
-that pass all of this are verified.
+parity of each line's words (64 bits, 128 for long lines) bounds how many
+differ.  Only pairs that pass all of this are verified.
 
 Lines with equal word sets count as one from the start.  Lines are compared
 first with the earliest line under a few of their rare words, which settles
 large families of edited copies without pairing them all; only lines still
-standing are compared with every earlier line that passes the filters.
+standing are compared with the earlier lines that pass the filters, the
+likeliest match first.
 
 Everything runs as DataFrame operations.
 """
@@ -24,11 +25,13 @@ from marquee.llm.columns import free_name, store
 from marquee.operators.joins import join_lookup
 
 # Counters for word frequencies: rarity is exact up to words that share a counter.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 21
 # A counter's level on a logarithmic scale if it saw one word once.
-SEEN_ONCE = 8
+SEEN_ONCE = 3
 # Each line meets the earliest line under this many of its rare words, drawn by hash, before all others.
 HEAD_WORDS = 4
+# Lines with this many distinct words have a parity of 128 bits: unlike long lines differ in too few of 64.
+LONG_LINE = 90
 
 
 def _slot(hashed: Column) -> Column:
@@ -47,7 +50,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def word_counts(docs: DataFrame) -> Column:
-    """How often the words of each counter occur in all documents, as one constant array.
+    """How often the words of each counter occur in all documents, as one constant with a byte for each.
 
     The driver receives ``COUNTERS`` numbers, however large the corpus.
     """
@@ -55,9 +58,9 @@ def word_counts(docs: DataFrame) -> Column:
     counted = words.groupBy(_slot(F.xxhash64("w")).alias("slot")).agg(F.count(F.lit(1)).alias("n"))
     # A logarithmic scale is enough to order by and leaves room for the word's own bits.
     found = counted.select("slot", F.floor(F.log2(F.col("n") + 1) * SEEN_ONCE).cast("int").alias("level")).toArrow()
-    levels = np.zeros(COUNTERS, np.int32)
-    levels[found["slot"].to_numpy()] = found["level"].to_numpy()
-    return F.split(F.lit(",".join(map(str, levels.tolist()))), ",").cast("array<smallint>")
+    levels = np.zeros(COUNTERS, np.uint8)
+    levels[found["slot"].to_numpy()] = np.minimum(found["level"].to_numpy(), 127)
+    return F.lit(levels.tobytes())
 
 
 def _words(line: Column) -> Column:
@@ -68,7 +71,7 @@ def _words(line: Column) -> Column:
 def _ordered_words(line: Column, levels: Column) -> Column:
     """The line's distinct words as numbers, rarest first: frequency level, then 54 bits of the word."""
     def rank(h: Column) -> Column:
-        level = F.coalesce(F.get(levels, _slot(h)), F.lit(0)).cast("long")
+        level = F.ascii(F.substring(levels, _slot(h) + 1, F.lit(1)).cast("string")).cast("long")
         return F.shiftleft(level, 54).bitwiseOR(F.shiftrightunsigned(h, 10))
     return F.sort_array(F.array_distinct(F.transform(_words(line), rank)))
 
@@ -87,23 +90,28 @@ def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words:
     levels = word_counts(docs)
     sized = _lines(docs).select("doc_id", "line_no", _ordered_words(F.col("line"), levels).alias("words"))
     prefix = F.expr(f"slice(words, 1, cast(size(words) - ceil({share} * size(words) / {of}) + 1 AS int))")
-    parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
+
+    def parity(words: Column) -> Column:
+        return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
+
+    # The same of half the words; what it leaves of the whole parity is that of the other half.
+    half = F.when(F.size("words") >= LONG_LINE, parity(F.filter("words", lambda w: w.bitwiseAND(64) > 0)))
     # Words are joined by 32 bits of theirs: a coincidence adds a candidate, which verification drops.
     # Words that occur once in all documents match nothing: they keep their place in the prefix and are not compared.
     # Short lines go after the table is written: a filter before would order all words twice.
     lines = store(sized.select("doc_id", "line_no", F.size("words").alias("size"), F.xxhash64("words").alias("set_a"), F.hash("words").alias("set_b"),
-                               parity.alias("parity"), F.transform(prefix, lambda w: F.when(F.shiftrightunsigned(w, 54) > SEEN_ONCE, F.hash(w))).alias("prefix")), "line-prefixes").where(F.col("size") >= least_words)
+                               parity(F.col("words")).alias("parity"), half.alias("half"), F.transform(prefix, lambda w: F.when(F.shiftrightunsigned(w, 54) > SEEN_ONCE, F.hash(w))).alias("prefix")), "line-prefixes").where(F.col("size") >= least_words)
     sets = ["set_a", "set_b", "size"]
     at = F.struct("doc_id", "line_no").alias("at")
-    first = store(lines.groupBy(*sets).agg(F.min(F.struct("doc_id", "line_no", "parity", "prefix")).alias("first")).select(*sets, "first.*"), "line-sets")
+    first = store(lines.groupBy(*sets).agg(F.min(F.struct("doc_id", "line_no", "parity", "half", "prefix")).alias("first")).select(*sets, "first.*"), "line-sets")
     copies = join_lookup(lines.select(at, *sets), first.select(*sets, at.alias("first")), sets).where("at <> first").select("at")
 
-    columns = ["word", "doc_id", "line_no", "size", "parity", "place"]
+    columns = ["word", "doc_id", "line_no", "size", "parity", "half", "place"]
     places = F.posexplode("prefix").alias("place", "word")
     drawn = first.select(*columns[1:-1], F.slice(F.sort_array(F.array_compact("prefix")), 1, HEAD_WORDS).alias("drawn"), places).where("array_contains(drawn, word)").select(*columns)
     # A settled line has its size negated: it fits no length as the later line, and still serves as the earlier one.
     may_match = (f"(doc_id_y < doc_id_x OR doc_id_y = doc_id_x AND line_no_y < line_no_x) AND {of} * least(abs(size_y), size_x) >= {share} * greatest(abs(size_y), size_x) AND "
-                 f"{share + of} * bit_count(parity_y ^ parity_x) <= {of - share} * (abs(size_y) + size_x)")
+                 f"{share + of} * coalesce(bit_count(half_y ^ half_x) + bit_count(half_y ^ half_x ^ parity_y ^ parity_x), bit_count(parity_y ^ parity_x)) <= {of - share} * (abs(size_y) + size_x)")
     # At the first shared word enough others must be left.
     enough_left = f"{share + of} * least(abs(size_y) - place_y, size_x - place_x) >= {share} * (abs(size_y) + size_x)"
     # Words shared outside both prefixes all follow the prefix that ends first, so the prefixes must share the rest.
@@ -133,9 +141,12 @@ def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words:
     marked = join_lookup(first, settled, ["doc_id", "line_no"], "left").withColumn("size", F.col("size") * F.coalesce("sign", F.lit(1)))
     rare = marked.select(*columns[1:-1], places).where("word IS NOT NULL").select(*columns)
     pairs = candidates(rare, rare).groupBy("x", "y").agg(F.count(F.lit(1)).alias("shared"), F.max("enough").alias("enough"), F.max("least").alias("least"))
-    late = verified(pairs.where("enough AND shared >= least").select("x", "y"))
+    pairs = store(pairs.where("enough AND shared >= least").select("x", "y", "shared"), "line-candidates")
+    # One similar line is enough, so each line meets its likeliest match first and the others only if that fails.
+    likely = verified(pairs.groupBy("x").agg(F.max_by("y", F.struct("shared", "y")).alias("y")))
+    late = verified(join_lookup(pairs, likely.toDF("x"), "x", "left_anti").select("x", "y"))
     # A copy of a listed line has the same earlier match.
-    return copies.union(early).union(late).select("at.doc_id", "at.line_no")
+    return copies.union(early).union(likely).union(late).select("at.doc_id", "at.line_no")
 
 
 def remove_repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words: int = 1) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import re
 
+from marquee.llm import repeated_lines
 from marquee.llm.repeated_lines import remove_repeated_lines
 
 SCHEMA = "doc_id long, text string, gone int, n_lines int"
@@ -51,3 +52,24 @@ def test_empty_table_and_missing_ids(spark):
     assert remove_repeated_lines(empty).count() == 0
     docs = spark.createDataFrame([(None, "a b c d e f", 0, 0), (1, "a b c d e f", 0, 0)], SCHEMA)
     assert [r.text for r in remove_repeated_lines(docs).collect()] == ["a b c d e f"] * 2
+
+
+def test_long_lines_and_few_candidates(spark, monkeypatch):
+    """Long lines that share rare words and little else are told apart before they are paired."""
+    rng, stored = random.Random(4), {}
+
+    def store(df, name, write=repeated_lines.store):
+        stored.setdefault(name, []).append(write(df, name))
+        return stored[name][-1]
+
+    monkeypatch.setattr(repeated_lines, "store", store)
+    lines = [[f"w{k}" for k in rng.sample(range(2000), rng.randrange(80, 200))] for _ in range(60)]
+    for line in lines[:20]:
+        copy = list(line)
+        for k in rng.sample(range(len(copy)), rng.randrange(len(copy) // 6)):
+            copy[k] = f"v{rng.randrange(2000)}"
+        lines.append(copy)
+    rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    got = remove_repeated_lines(spark.createDataFrame([(*r, 0, 0) for r in rows], SCHEMA))
+    assert {r.doc_id: r.text for r in got.collect()} == expected(rows, 80, 1)
+    assert sum(pairs.count() for pairs in stored["line-pairs"]) <= 40
