@@ -1,41 +1,34 @@
 """Removing lines that nearly repeat an earlier line.
 
 An exact set-similarity join over the distinct words of each line.  Words are
-put in order of rarity; two similar lines must then share one of their first
-few words, at places and with lengths that leave room for enough others.  A
-parity of each line's words (64 bits, 128 for long lines) bounds how many
-differ.  Only pairs that pass all of this are verified.
+put in one order, longest first, since long words tend to be rare.  Two similar
+lines must then have neighbours in common: two words that follow each other in
+both lines, among the first of each.  Such a pair of words is much rarer than
+its words, so unlike lines hardly ever meet, and no word has to be counted.
 
-Lines with equal word sets count as one from the start.  Lines are compared
-first with the earliest line under a few of their rare words, which settles
-large families of edited copies without pairing them all; only lines still
-standing are compared with the earlier lines that pass the filters, the
-likeliest match first.
+Lines with equal word sets count as one from the start.  Lines that meet are
+compared first with the earliest line under each pair, which settles large
+families of edited copies without pairing them all; only lines still standing
+are compared with the other earlier lines, if the parities of their words leave
+room for enough in common.
 
 Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import free_name, store
 from marquee.operators.joins import join_lookup
 
-# Counters for word frequencies: rarity is exact up to words that share a counter.
-COUNTERS = 1 << 21
-# A counter's level on a logarithmic scale if it saw one word once.
-SEEN_ONCE = 3
-# Each line meets the earliest line under this many of its rare words, drawn by hash, before all others.
-HEAD_WORDS = 4
+# Lines meet under so many words that follow each other in both.
+RUN = 2
+# Longer words than this, in bytes, come in no order of length.
+LONGEST = 127
 # Lines with this many distinct words have a parity of 128 bits: unlike long lines differ in too few of 64.
-LONG_LINE = 90
-
-
-def _slot(hashed: Column) -> Column:
-    return F.pmod(hashed, F.lit(COUNTERS)).cast("int")
+LONG_LINE = 30
 
 
 def _spaced(text: Column, blanks: str = "\t\x0b\x0c\r") -> Column:
@@ -49,31 +42,17 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "line"))
 
 
-def word_counts(docs: DataFrame) -> Column:
-    """How often the words of each counter occur in all documents, as one constant with a byte for each.
-
-    The driver receives ``COUNTERS`` numbers, however large the corpus.
-    """
-    words = docs.select(F.explode(F.split(_spaced(F.col("text"), "\t\n\x0b\x0c\r"), " ")).alias("w")).where("w <> ''")
-    counted = words.groupBy(_slot(F.xxhash64("w")).alias("slot")).agg(F.count(F.lit(1)).alias("n"))
-    # A logarithmic scale is enough to order by and leaves room for the word's own bits.
-    found = counted.select("slot", F.floor(F.log2(F.col("n") + 1) * SEEN_ONCE).cast("int").alias("level")).toArrow()
-    levels = np.zeros(COUNTERS, np.uint8)
-    levels[found["slot"].to_numpy()] = np.minimum(found["level"].to_numpy(), 127)
-    return F.lit(levels.tobytes())
-
+def _ordered_words(line: Column) -> Column:
+    """The line's distinct words as numbers, longest first: the length, negated, then 56 bits of the word."""
+    def rank(word: Column) -> Column:
+        length = F.least(F.octet_length(word), F.lit(LONGEST)).cast("long")
+        return F.shiftrightunsigned(F.xxhash64(word), 8) - F.shiftleft(length, 56)
+    return F.array_remove(F.sort_array(F.array_distinct(F.transform(F.split(line, " "), rank))), rank(F.lit("")))
 
-def _words(line: Column) -> Column:
-    """The line's words as 64-bit hashes."""
-    return F.array_remove(F.transform(F.split(line, " "), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
 
-
-def _ordered_words(line: Column, levels: Column) -> Column:
-    """The line's distinct words as numbers, rarest first: frequency level, then 54 bits of the word."""
-    def rank(h: Column) -> Column:
-        level = F.ascii(F.substring(levels, _slot(h) + 1, F.lit(1)).cast("string")).cast("long")
-        return F.shiftleft(level, 54).bitwiseOR(F.shiftrightunsigned(h, 10))
-    return F.sort_array(F.array_distinct(F.transform(_words(line), rank)))
+def _parity(words: Column) -> Column:
+    """For each of 64 groups of words, whether their number is odd."""
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
 
 
 def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words: int = 1) -> DataFrame:
@@ -87,66 +66,48 @@ def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words:
     without an id take no part.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    levels = word_counts(docs)
-    sized = _lines(docs).select("doc_id", "line_no", _ordered_words(F.col("line"), levels).alias("words"))
-    prefix = F.expr(f"slice(words, 1, cast(size(words) - ceil({share} * size(words) / {of}) + 1 AS int))")
-
-    def parity(words: Column) -> Column:
-        return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
-
+    # A word that only one of two lines has parts ``run - 1`` of the runs they share at most.  For a low share
+    # that may be all of them, so lines meet under shorter runs then, or under single words.
+    run = next(n for n in range(RUN, 0, -1) if n * share > (n - 1) * of)
+    ordered = _lines(docs).select("doc_id", "line_no", _ordered_words(F.col("line")).alias("words"))
+    begin = F.expr(f"slice(words, 1, cast({run} * ({of} - {share}) * size(words) div {of} + 1 AS int))")
+    keys = F.transform(begin, lambda w, k: F.xxhash64(w, *(F.get("words", k - n) for n in range(1, run))))
     # The same of half the words; what it leaves of the whole parity is that of the other half.
-    half = F.when(F.size("words") >= LONG_LINE, parity(F.filter("words", lambda w: w.bitwiseAND(64) > 0)))
-    # Words are joined by 32 bits of theirs: a coincidence adds a candidate, which verification drops.
-    # Words that occur once in all documents match nothing: they keep their place in the prefix and are not compared.
+    half = F.when(F.size("words") >= LONG_LINE, _parity(F.filter("words", lambda w: w.bitwiseAND(64) > 0)))
     # Short lines go after the table is written: a filter before would order all words twice.
-    lines = store(sized.select("doc_id", "line_no", F.size("words").alias("size"), F.xxhash64("words").alias("set_a"), F.hash("words").alias("set_b"),
-                               parity(F.col("words")).alias("parity"), half.alias("half"), F.transform(prefix, lambda w: F.when(F.shiftrightunsigned(w, 54) > SEEN_ONCE, F.hash(w))).alias("prefix")), "line-prefixes").where(F.col("size") >= least_words)
-    sets = ["set_a", "set_b", "size"]
-    at = F.struct("doc_id", "line_no").alias("at")
-    first = store(lines.groupBy(*sets).agg(F.min(F.struct("doc_id", "line_no", "parity", "half", "prefix")).alias("first")).select(*sets, "first.*"), "line-sets")
-    copies = join_lookup(lines.select(at, *sets), first.select(*sets, at.alias("first")), sets).where("at <> first").select("at")
-
-    columns = ["word", "doc_id", "line_no", "size", "parity", "half", "place"]
-    places = F.posexplode("prefix").alias("place", "word")
-    drawn = first.select(*columns[1:-1], F.slice(F.sort_array(F.array_compact("prefix")), 1, HEAD_WORDS).alias("drawn"), places).where("array_contains(drawn, word)").select(*columns)
-    # A settled line has its size negated: it fits no length as the later line, and still serves as the earlier one.
-    may_match = (f"(doc_id_y < doc_id_x OR doc_id_y = doc_id_x AND line_no_y < line_no_x) AND {of} * least(abs(size_y), size_x) >= {share} * greatest(abs(size_y), size_x) AND "
-                 f"{share + of} * coalesce(bit_count(half_y ^ half_x) + bit_count(half_y ^ half_x ^ parity_y ^ parity_x), bit_count(parity_y ^ parity_x)) <= {of - share} * (abs(size_y) + size_x)")
-    # At the first shared word enough others must be left.
-    enough_left = f"{share + of} * least(abs(size_y) - place_y, size_x - place_x) >= {share} * (abs(size_y) + size_x)"
-    # Words shared outside both prefixes all follow the prefix that ends first, so the prefixes must share the rest.
-    least_shared = f"ceil({share} * (abs(size_y) + size_x) / {share + of}) - ceil({share} * greatest(abs(size_y), size_x) / {of}) + 1"
-
-    def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Pairs that may be similar.  Both sides are read alike, so a table joined to itself is shuffled once."""
-        sides = [rows.select("word", *(F.col(c).alias(f"{c}_{end}") for c in columns[1:])) for end, rows in (("x", later), ("y", earlier))]
-        ends = [F.struct(F.col(f"doc_id_{end}").alias("doc_id"), F.col(f"line_no_{end}").alias("line_no")).alias(end) for end in "xy"]
-        return sides[0].join(sides[1].hint("merge"), "word").where(may_match).select(*ends, F.expr(enough_left).alias("enough"), F.expr(least_shared).alias("least"))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The later lines of those pairs ``x, y`` that are similar."""
-        pairs = store(pairs.distinct(), "line-pairs")
-        ends = store(pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct(), "paired-lines")
-        ends = ends.select(F.col("at.doc_id").alias("doc_id"), F.col("at.line_no").alias("line_no"))
-        texts = join_lookup(_lines(docs), ends, ["doc_id", "line_no"], "left_semi")
-        words = store(texts.select(F.struct("doc_id", "line_no").alias("at"), F.array_distinct(_words(F.col("line"))).alias("words")), "paired-words")
+    lines = store(ordered.select("doc_id", "line_no", F.size("words").alias("size"), F.xxhash64("words").alias("set_a"), F.hash("words").alias("set_b"),
+                                 _parity(F.col("words")).alias("parity"), half.alias("half"), keys.alias("keys")), "line-keys").where(F.col("size") >= max(least_words, 1))
+    sets, place, measures = ["set_a", "set_b", "size"], ["doc_id", "line_no"], ["size", "parity", "half"]
+    at = F.struct(*place).alias("at")
+    equal = lines.groupBy(*sets).agg(*(F.min(at).alias("first"), F.count(F.lit(1)).alias("n"))).where("n > 1").drop("n")
+    copies = store(join_lookup(lines.select(*place, *sets), store(equal, "equal-lines"), sets).where(at != F.col("first")).select(*place), "line-copies")
+
+    # Of the pairs of neighbours, those of one line only meet nothing.
+    keyed = join_lookup(lines, copies, place, "left_anti").select(*place, F.explode("keys").alias("key"))
+    met = store(keyed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1").drop("n"), "line-meetings")
+    met = store(join_lookup(met, lines.select(*place, *measures), place).select("key", at, *measures), "measured-meetings")
+
+    apart = "coalesce(bit_count(half_x ^ half_y) + bit_count(half_x ^ half_y ^ parity_x ^ parity_y), bit_count(parity_x ^ parity_y))"
+    may_match = (f"y < x AND {of} * least(size_x, size_y) >= {share} * greatest(size_x, size_y) AND "
+                 f"{share + of} * {apart} <= {of - share} * (size_x + size_y)")
+
+    def similar(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Those of the later lines that are similar to an earlier one they meet."""
+        sides = [rows.select("key", F.col("at").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in measures)) for end, rows in (("x", later), ("y", earlier))]
+        pairs = store(sides[0].join(sides[1], "key").where(may_match).select("x", "y").distinct(), "line-pairs")
+        ends = store(pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct().select("at.*"), "paired-lines")
+        texts = join_lookup(_lines(docs), ends, place, "left_semi")
+        words = store(texts.select(at, _ordered_words(F.col("line")).alias("words")), "paired-words")
         for end in ("x", "y"):
             pairs = pairs.join(words.select(F.col("at").alias(end), F.col("words").alias(f"w{end}")).hint("merge"), end)
         both = F.size(F.array_intersect("wx", "wy"))
-        return store(pairs.where(of * both >= share * (F.size("wx") + F.size("wy") - both)).select(F.col("x").alias("at")).distinct(), "similar-lines")
-
-    heads = drawn.groupBy("word").agg(F.min(F.struct(*columns[1:])).alias("head")).select("word", "head.*")
-    early = verified(candidates(drawn, heads).where("enough").select("x", "y"))
-    settled = early.select(F.col("at.doc_id").alias("doc_id"), F.col("at.line_no").alias("line_no"), F.lit(-1).alias("sign"))
-    marked = join_lookup(first, settled, ["doc_id", "line_no"], "left").withColumn("size", F.col("size") * F.coalesce("sign", F.lit(1)))
-    rare = marked.select(*columns[1:-1], places).where("word IS NOT NULL").select(*columns)
-    pairs = candidates(rare, rare).groupBy("x", "y").agg(F.count(F.lit(1)).alias("shared"), F.max("enough").alias("enough"), F.max("least").alias("least"))
-    pairs = store(pairs.where("enough AND shared >= least").select("x", "y", "shared"), "line-candidates")
-    # One similar line is enough, so each line meets its likeliest match first and the others only if that fails.
-    likely = verified(pairs.groupBy("x").agg(F.max_by("y", F.struct("shared", "y")).alias("y")))
-    late = verified(join_lookup(pairs, likely.toDF("x"), "x", "left_anti").select("x", "y"))
+        return store(pairs.where(of * both >= share * (F.size("wx") + F.size("wy") - both)).select("x.*").distinct(), "similar-lines")
+
+    heads = met.groupBy("key").agg(F.min(F.struct("at", *measures)).alias("head")).select("key", "head.*")
+    early = similar(met, heads)
+    late = similar(join_lookup(met.select("*", "at.*"), early, place, "left_anti"), met)
     # A copy of a listed line has the same earlier match.
-    return copies.union(early).union(likely).union(late).select("at.doc_id", "at.line_no")
+    return copies.union(early).union(late)
 
 
 def remove_repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words: int = 1) -> DataFrame:

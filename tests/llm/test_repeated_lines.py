@@ -73,3 +73,48 @@ def test_long_lines_and_few_candidates(spark, monkeypatch):
     got = remove_repeated_lines(spark.createDataFrame([(*r, 0, 0) for r in rows], SCHEMA))
     assert {r.doc_id: r.text for r in got.collect()} == expected(rows, 80, 1)
     assert sum(pairs.count() for pairs in stored["line-pairs"]) <= 40
+
+
+def test_low_shares(spark):
+    """Similar lines may have no two neighbouring words in common if they need to share only a half or less."""
+    rng = random.Random(5)
+    base = [rng.sample(range(60), rng.randrange(2, 16)) for _ in range(6)]
+    rows = [(i, " ".join(f"w{k}" if rng.random() < 0.7 else f"v{rng.randrange(99)}" for k in rng.choice(base))) for i in range(60)]
+    docs = spark.createDataFrame([(*r, 0, 0) for r in rows], SCHEMA)
+    for share in (30, 50, 60):
+        assert {r.doc_id: r.text for r in remove_repeated_lines(docs, share).collect()} == expected(rows, share, 1)
+
+
+def test_plans_hold_no_table_of_words(spark, monkeypatch):
+    """What the driver keeps for a query is small, however many words there are to tell apart."""
+    plans = []
+
+    def store(df, name, write=repeated_lines.store):
+        plans.append(len(df._jdf.queryExecution().analyzed().toString()))
+        return write(df, name)
+
+    monkeypatch.setattr(repeated_lines, "store", store)
+    remove_repeated_lines(spark.createDataFrame([(1, "a b c d e f", 0, 0)], SCHEMA))
+    assert max(plans) < 100_000
+
+
+def test_edited_copies_too_far_apart_are_not_paired(spark, monkeypatch):
+    """Lines that share many words with each other, but too few, are told apart before their words are compared."""
+    rng, stored = random.Random(6), []
+
+    def store(df, name, write=repeated_lines.store):
+        df = write(df, name)
+        stored.extend([df] if name in ("line-candidates", "line-pairs") else [])
+        return df
+
+    monkeypatch.setattr(repeated_lines, "store", store)
+    base = [f"word{k}" for k in range(60)]
+    rows = []
+    for i in range(80):
+        line = list(base)
+        for k in rng.sample(range(60), 8):
+            line[k] = f"edit{i}x{k}"
+        rows.append((i, " ".join(line)))
+    got = remove_repeated_lines(spark.createDataFrame([(*r, 0, 0) for r in rows], SCHEMA))
+    assert {r.doc_id: r.text for r in got.collect()} == expected(rows, 80, 1)
+    assert sum(pairs.count() for pairs in stored) <= 80
