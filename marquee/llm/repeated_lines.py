@@ -17,6 +17,8 @@ Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,10 +84,12 @@ def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words:
     equal = lines.groupBy(*sets).agg(*(F.min(at).alias("first"), F.count(F.lit(1)).alias("n"))).where("n > 1").drop("n")
     copies = store(join_lookup(lines.select(*place, *sets), store(equal, "equal-lines"), sets).where(at != F.col("first")).select(*place), "line-copies")
 
-    # Of the pairs of neighbours, those of one line only meet nothing.
-    keyed = join_lookup(lines, copies, place, "left_anti").select(*place, F.explode("keys").alias("key"))
-    met = store(keyed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1").drop("n"), "line-meetings")
-    met = store(join_lookup(met, lines.select(*place, *measures), place).select("key", at, *measures), "measured-meetings")
+    # Most pairs of neighbours are in no other line of about the same length and meet nothing.
+    room = math.ceil(1e6 * math.log(of / share)) + 1
+    alike = Window.partitionBy("key").orderBy("log_size").rangeBetween(-room, room)
+    keyed = join_lookup(lines, copies, place, "left_anti").select(*place, (1e6 * F.log("size")).cast("int").alias("log_size"), F.explode("keys").alias("key"))
+    met = keyed.withColumn("n", F.count(F.lit(1)).over(alike)).where("n > 1").select("key", *place)
+    met = store(join_lookup(met, lines.select(*place, *measures), place).select("key", at, *measures), "line-meetings")
 
     apart = "coalesce(bit_count(half_x ^ half_y) + bit_count(half_x ^ half_y ^ parity_x ^ parity_y), bit_count(parity_x ^ parity_y))"
     may_match = (f"y < x AND {of} * least(size_x, size_y) >= {share} * greatest(size_x, size_y) AND "
