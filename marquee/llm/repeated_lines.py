@@ -18,6 +18,7 @@ Everything runs as DataFrame operations.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ RUN = 2
 LONGEST = 127
 # Lines with this many distinct words have a parity of 128 bits: unlike long lines differ in too few of 64.
 LONG_LINE = 30
+# Sizes of lines are told apart in so many steps for each factor of e, up to the last step a byte can hold.
+SIZE_STEPS, LAST_STEP = 20, 255
 
 
 def _spaced(text: Column, blanks: str = "\t\x0b\x0c\r") -> Column:
@@ -41,7 +44,8 @@ def _spaced(text: Column, blanks: str = "\t\x0b\x0c\r") -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "line"))
+    # Every text has a line. The outer form says so: else each text is split once more beforehand, to look for one.
+    return docs.select("doc_id", F.posexplode_outer(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "line"))
 
 
 def _ordered_words(line: Column) -> Column:
@@ -52,9 +56,9 @@ def _ordered_words(line: Column) -> Column:
     return F.array_remove(F.sort_array(F.array_distinct(F.transform(F.split(line, " "), rank))), rank(F.lit("")))
 
 
-def _parity(words: Column) -> Column:
-    """For each of 64 groups of words, whether their number is odd."""
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
+def _parity(words: Column, counted: Callable[[Column], Column] = lambda w: F.lit(1).cast("long")) -> Column:
+    """For each of 64 groups of words, whether the number of those ``counted`` (as 1, others as 0) is odd."""
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", counted(w), w.bitwiseAND(63).cast("int"))))
 
 
 def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words: int = 1) -> DataFrame:
@@ -72,46 +76,60 @@ def repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words:
     # that may be all of them, so lines meet under shorter runs then, or under single words.
     run = next(n for n in range(RUN, 0, -1) if n * share > (n - 1) * of)
     ordered = _lines(docs).select("doc_id", "line_no", _ordered_words(F.col("line")).alias("words"))
-    begin = F.expr(f"slice(words, 1, cast({run} * ({of} - {share}) * size(words) div {of} + 1 AS int))")
-    keys = F.transform(begin, lambda w, k: F.xxhash64(w, *(F.get("words", k - n) for n in range(1, run))))
+    # The words that lines meet under are stored in 32 bits each, half of what the hashes of their runs would take.
+    begin = F.transform(F.expr(f"slice(words, 1, cast({run} * ({of} - {share}) * size(words) div {of} + 1 AS int))"), lambda w: F.hash(w))
     # The same of half the words; what it leaves of the whole parity is that of the other half.
-    half = F.when(F.size("words") >= LONG_LINE, _parity(F.filter("words", lambda w: w.bitwiseAND(64) > 0)))
+    half = F.when(F.size("words") >= LONG_LINE, _parity(F.col("words"), lambda w: F.shiftrightunsigned(w, 6).bitwiseAND(1)))
     # Short lines go after the table is written: a filter before would order all words twice.
-    lines = store(ordered.select("doc_id", "line_no", F.size("words").alias("size"), F.xxhash64("words").alias("set_a"), F.hash("words").alias("set_b"),
-                                 _parity(F.col("words")).alias("parity"), half.alias("half"), keys.alias("keys")), "line-keys").where(F.col("size") >= max(least_words, 1))
+    lines = store(ordered.select(F.monotonically_increasing_id().alias("line"), "doc_id", "line_no", F.size("words").alias("size"),
+                                 F.xxhash64("words").alias("set_a"), F.hash("words").alias("set_b"),
+                                 _parity(F.col("words")).alias("parity"), half.alias("half"), begin.alias("begin")), "line-keys").where(F.col("size") >= max(least_words, 1))
     sets, place, measures = ["set_a", "set_b", "size"], ["doc_id", "line_no"], ["size", "parity", "half"]
     at = F.struct(*place).alias("at")
     equal = lines.groupBy(*sets).agg(*(F.min(at).alias("first"), F.count(F.lit(1)).alias("n"))).where("n > 1").drop("n")
-    copies = store(join_lookup(lines.select(*place, *sets), store(equal, "equal-lines"), sets).where(at != F.col("first")).select(*place), "line-copies")
-
-    # Most pairs of neighbours are in no other line of about the same length and meet nothing.
-    room = math.ceil(1e6 * math.log(of / share)) + 1
-    alike = Window.partitionBy("key").orderBy("log_size").rangeBetween(-room, room)
-    keyed = join_lookup(lines, copies, place, "left_anti").select(*place, (1e6 * F.log("size")).cast("int").alias("log_size"), F.explode("keys").alias("key"))
-    met = keyed.withColumn("n", F.count(F.lit(1)).over(alike)).where("n > 1").select("key", *place)
-    met = store(join_lookup(met, lines.select(*place, *measures), place).select("key", at, *measures), "line-meetings")
+    copies = store(join_lookup(lines.select("line", *place, *sets), store(equal, "equal-lines"), sets).where(at != F.col("first")).select("line", *place), "line-copies")
+
+    # Every run goes to the other lines that have it, so its row is kept short: 40 bits of its hash, and in one
+    # number the line and the step of its size.
+    keys = F.transform("begin", lambda w, k: F.shiftleft(F.xxhash64(w, *(F.get("begin", k - n) for n in range(1, run))), 24))
+    step = F.least((SIZE_STEPS * F.log("size")).cast("long"), F.lit(LAST_STEP))
+    keyed = (join_lookup(lines.select("line", "size", "begin"), copies.select("line"), "line", "left_anti")
+             .select(F.shiftleft("line", 8).bitwiseOR(step).alias("sized_line"), F.explode(keys).alias("key")))
+    # Most runs are in no other line of about the same length and meet nothing.
+    room = math.ceil(SIZE_STEPS * math.log(of / share) + 1e-6)
+    by_size = Window.partitionBy("key").orderBy("step")
+    alike = (F.col("step") - F.lag("step").over(by_size) <= room) | (F.lead("step").over(by_size) - F.col("step") <= room)
+    held = F.count(F.lit(1)).over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    met = (keyed.withColumn("step", F.col("sized_line").bitwiseAND(LAST_STEP)).select("key", "sized_line", alike.alias("alike"), (held > 2).alias("many"))
+           .where("alike").select("key", F.shiftrightunsigned("sized_line", 8).alias("line"), "many"))
+    met = store(join_lookup(met, lines.select("line", *place, *measures), "line").drop("line"), "line-meetings")
 
     apart = "coalesce(bit_count(half_x ^ half_y) + bit_count(half_x ^ half_y ^ parity_x ^ parity_y), bit_count(parity_x ^ parity_y))"
     may_match = (f"y < x AND {of} * least(size_x, size_y) >= {share} * greatest(size_x, size_y) AND "
                  f"{share + of} * {apart} <= {of - share} * (size_x + size_y)")
 
-    def similar(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Those of the later lines that are similar to an earlier one they meet."""
-        sides = [rows.select("key", F.col("at").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in measures)) for end, rows in (("x", later), ("y", earlier))]
-        pairs = store(sides[0].join(sides[1], "key").where(may_match).select("x", "y").distinct(), "line-pairs")
-        ends = store(pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct().select("at.*"), "paired-lines")
-        texts = join_lookup(_lines(docs), ends, place, "left_semi")
+    def side(end: str) -> list[Column]:
+        """Place and measures of a line as one end of a pair."""
+        return [at.alias(end), *(F.col(c).alias(f"{c}_{end}") for c in measures)]
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """The later lines of those pairs that are similar."""
+        pairs = store(pairs.where(may_match).select("x", "y").distinct(), "line-pairs")
+        paired = store(pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct().select("at.*"), "paired-lines")
+        texts = join_lookup(_lines(join_lookup(docs, paired.select("doc_id").distinct(), "doc_id", "left_semi")), paired, place, "left_semi")
         words = store(texts.select(at, _ordered_words(F.col("line")).alias("words")), "paired-words")
         for end in ("x", "y"):
             pairs = pairs.join(words.select(F.col("at").alias(end), F.col("words").alias(f"w{end}")).hint("merge"), end)
         both = F.size(F.array_intersect("wx", "wy"))
         return store(pairs.where(of * both >= share * (F.size("wx") + F.size("wy") - both)).select("x.*").distinct(), "similar-lines")
 
-    heads = met.groupBy("key").agg(F.min(F.struct("at", *measures)).alias("head")).select("key", "head.*")
-    early = similar(met, heads)
-    late = similar(join_lookup(met.select("*", "at.*"), early, place, "left_anti"), met)
+    first = F.first(F.struct(*side("y"))).over(Window.partitionBy("key").orderBy(*place))
+    early = similar(met.select(*side("x"), first.alias("first")).select("*", "first.*"))
+    # Where only two lines meet, they have been compared.
+    crowd = met.where("many")
+    late = similar(join_lookup(crowd, early, place, "left_anti").select("key", *side("x")).join(crowd.select("key", *side("y")), "key"))
     # A copy of a listed line has the same earlier match.
-    return copies.union(early).union(late)
+    return copies.select(*place).union(early).union(late)
 
 
 def remove_repeated_lines(docs: DataFrame, share: int = 80, of: int = 100, least_words: int = 1) -> DataFrame:

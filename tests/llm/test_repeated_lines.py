@@ -1,3 +1,4 @@
+import os
 import random
 import re
 
@@ -118,3 +119,19 @@ def test_edited_copies_too_far_apart_are_not_paired(spark, monkeypatch):
     got = remove_repeated_lines(spark.createDataFrame([(*r, 0, 0) for r in rows], SCHEMA))
     assert {r.doc_id: r.text for r in got.collect()} == expected(rows, 80, 1)
     assert sum(pairs.count() for pairs in stored) <= 80
+
+
+def test_stored_tables_are_smaller_than_the_texts(spark, monkeypatch):
+    """What is written about lines that resemble no other stays well below the size of their text."""
+    rng, sizes = random.Random(7), []
+
+    def store(df, name, write=repeated_lines.store):
+        df = write(df, name)
+        sizes.extend(os.path.getsize(f.removeprefix("file://")) for f in df.inputFiles())
+        return df
+
+    monkeypatch.setattr(repeated_lines, "store", store)
+    rows = [(i, "\n".join(" ".join(f"{rng.randrange(10**5)}" for _ in range(100)) for _ in range(50))) for i in range(80)]
+    docs = spark.createDataFrame([(*r, 0, 0) for r in rows], SCHEMA)
+    assert repeated_lines.repeated_lines(docs.coalesce(1)).count() == 0
+    assert sum(sizes) < 0.45 * sum(len(text) for _, text in rows)
